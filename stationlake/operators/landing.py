@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,16 +111,12 @@ def write_bronze(rows: DataFrame, root: str) -> None:
     _write_partitions(rows.select(*BRONZE_COLUMNS), bronze_path(root), KEY_COLUMNS)
 
 
-def count_landed(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
-    """``K, n_rows`` read back from bronze for ``keys`` (0 for keys without rows).
-
-    The join on partition columns lets Spark prune bronze to those keys.
-    """
-    bronze = read_bronze(spark, root).select(*KEY_COLUMNS)
-    counts = bronze.join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").groupBy(*KEY_COLUMNS).count()
+def count_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keys`` with ``n_rows``, the number of ``rows`` under each (0 included)."""
+    counts = rows.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return keys.join(counts, KEY_COLUMNS, "left").withColumn(
-        "n_rows", F.coalesce(F.col("count"), F.lit(0)).cast("long")
-    ).drop("count")
+        "n_rows", F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    ).drop("n")
 
 
 def clear_empty_keys(root: str, manifest_rows: DataFrame) -> None:
@@ -167,11 +164,18 @@ def land_rows(spark: SparkSession, root: str, rows: DataFrame, keys: DataFrame)
     """Land extracted ``rows`` for the landing ``keys`` and record them.
 
     ``keys`` holds ``K, seq, date_from, date_to``, one row per key landed in
-    this run, with or without rows. Writes bronze, clears keys that came out
-    empty, then writes the manifest. Returns the new manifest rows.
+    this run, with or without rows. The rows are computed once and persisted
+    (memory, spilling to disk; lost blocks are recomputed from lineage) for the
+    bronze write and the per-key counts. Keys that came out empty get a marker
+    row, which replaces earlier rows of theirs; the manifest is written last.
+    Returns the new manifest rows.
     """
-    write_bronze(rows, root)
-    counted = cut_lineage(count_landed(spark, root, keys))
+    rows = rows.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_bronze(rows, root)
+        counted = cut_lineage(count_rows(rows, keys))
+    finally:
+        rows.unpersist()
     clear_empty_keys(root, counted)
     update_manifest(spark, root, counted)
     return counted.select(*MANIFEST_COLUMNS)
