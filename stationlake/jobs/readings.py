@@ -462,8 +462,19 @@ def key_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
 def approx_distinct_timestamps_per_key(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog estimate of distinct timestamps per planned key with rows."""
+    """HyperLogLog estimate of distinct timestamps per planned key with rows.
+
+    A DataSketches HLL sketch (``hll_sketch_agg``, 2^16 registers) per key is
+    built map-side and merged, so no key's timestamps are gathered; small
+    keys are counted almost exactly (the sketch keeps exact coupons until it
+    fills) and large ones within about 0.4% relative standard error.
+    """
     t = Tables(spark, root)
     _, rows = _plan_rows(spark, t)
-    return rows.groupBy(*KEY_COLUMNS).agg(F.approx_count_distinct("ts", 0.01).cast("double").alias("approx_ts"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ts"))
+    sketch = F.hll_sketch_agg(micros, 16)
+    return rows.groupBy(*KEY_COLUMNS).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_ts"))
