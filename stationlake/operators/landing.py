@@ -143,14 +143,15 @@ def upsert_partitions(
 
     Only the partitions that ``rows`` touch are rewritten; their other rows are
     kept. The merged partitions are checkpointed first, since they are read
-    from the folder they replace.
+    from the folder they replace, and each partition is written by one task
+    (manifest-sized rows), so it holds one file.
     """
     if _exists(spark, path):
         old = spark.read.schema(schema).parquet(path).select(*rows.columns)
         touched = rows.select(*partition_cols).distinct()
         kept = old.join(touched, partition_cols, "left_semi").join(rows.select(*key_cols), key_cols, "left_anti")
         rows = cut_lineage(kept.unionByName(rows))
-    _write_partitions(rows, path, partition_cols)
+    _write_partitions(rows.repartition(*partition_cols), path, partition_cols)
 
 
 def update_manifest(spark: SparkSession, root: str, rows: DataFrame) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import families, naming, periods
 from stationlake.functions.text import compare_form
 from stationlake.operators.joins import broadcast_if_small
+from stationlake.session import cut_lineage
 
 NORMALIZE_ERRORS = ["missing_family", "bad_family", "bad_date", "bad_time"]
 RESOLVE_ERRORS = ["missing_station", "unknown_station", "ambiguous_station"]
@@ -169,15 +170,16 @@ def landing_keys(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     Normalizes and resolves ``requests``; keeps those with no error and a
     non-empty slug of the resolved name. Adds ``year, month, family,
     station_slug, key`` (year and month of ``date_from`` only) beside the
-    normalized columns, ``station`` (resolved) and ``station_text``.
+    normalized columns, ``station`` (resolved) and ``station_text``. The
+    result is request-sized and reused by every later step, so it is
+    materialized once in the checkpoint folder.
     """
     checked = resolve_stations(normalize_requests(requests), catalog)
     slugs = broadcast_if_small(station_slugs(catalog).select("station", "station_slug"))
     valid = checked.where(F.col("error").isNull() & F.col("station_error").isNull())
     keyed = valid.join(slugs, "station").where(F.col("station_slug") != F.lit(""))
-    return keyed.withColumns(
-        {"year": F.year("date_from"), "month": F.month("date_from")}
-    ).withColumn("key", naming.key_string())
+    keyed = keyed.withColumns({"year": F.year("date_from"), "month": F.month("date_from")})
+    return cut_lineage(keyed.withColumn("key", naming.key_string()))
 
 
 def request_errors(requests: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -38,6 +38,8 @@ def planned_keys(
     ``seq, station, family, date_from, date_to, start_ts, end_ts`` and the key
     columns. Stations whose slug is empty or shared are left out unless
     ``kept_only`` is false. ``months`` narrows the plan to chosen month starts.
+    The plan (stations x months x families rows) is materialized once in the
+    checkpoint folder, since every later step joins or counts it.
     """
     plan = rq.plan_monthly_requests(spark, catalog, start, end)
     if months is not None:
@@ -45,7 +47,7 @@ def planned_keys(
     slugs = rq.kept_stations(catalog) if kept_only else rq.station_slugs(catalog)
     kept = broadcast_if_small(slugs.select("station", "station_slug"))
     keyed = plan.join(kept, "station")
-    return keyed.select(
+    return cut_lineage(keyed.select(
         "seq",
         "station",
         "family",
@@ -56,7 +58,7 @@ def planned_keys(
         F.year("date_from").alias("year"),
         F.month("date_from").alias("month"),
         "station_slug",
-    )
+    ))
 
 
 def current_readings_for(raw: DataFrame, keyed: DataFrame, codes: Sequence[str] = ALL_CODES) -> DataFrame:
@@ -108,7 +110,7 @@ def monthly_backfill(
     pending nothing is written. Returns the manifest rows of the planned keys
     after the run: ``K, seq, date_from, date_to, n_rows``.
     """
-    plan = cut_lineage(planned_keys(spark, catalog, start, end, months))
+    plan = planned_keys(spark, catalog, start, end, months)
     pending = plan
     if not force:
         pending = pending.join(landing.read_manifest(spark, root).select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
@@ -129,7 +131,7 @@ def catch_up(spark: SparkSession, catalog: DataFrame, raw: DataFrame, runs: Data
     from stationlake.operators.runs import done_keys
 
     done = done_keys(runs, catalog).select("station", "year", "month", "family")
-    plan = cut_lineage(planned_keys(spark, catalog))
+    plan = planned_keys(spark, catalog)
     pending = plan.join(done, ["station", "year", "month", "family"], "left_anti").join(
         landing.read_manifest(spark, root).select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti"
     )
@@ -148,7 +150,7 @@ def forced_rerun(
     its manifest row rewritten; all other keys are left as they are. Returns
     the new manifest rows.
     """
-    keyed = cut_lineage(planned_keys(spark, catalog, months=months))
+    keyed = planned_keys(spark, catalog, months=months)
     if keyed.isEmpty():
         return landing.read_manifest(spark, root).limit(0)
     return land_requests(spark, raw, keyed, root)
