@@ -102,9 +102,7 @@ WEATHER_WIDE_BY_STATION_SQL = _wide_sql(families.WEATHER_PARAMETERS)
 
 
 def _wide(spark: SparkSession, root: str, codes: list[str]) -> DataFrame:
-    raw = rd.filter_parameters(Tables(spark, root).sensor_readings, codes)
-    current = rd.latest_readings(raw, partition_by=("station", "ts"))
-    return rd.to_wide(current, codes, ["station"])
+    return rd.latest_wide(Tables(spark, root).sensor_readings, codes, ["station"])
 
 
 def wide_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +130,9 @@ def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings delivered more than once with different values, and the value kept.
 
     Grouping by reading key and value first makes the distinct-value count a
-    plain count; both aggregations share one shuffle on the reading key.
+    plain count; both aggregations combine copies map-side before they shuffle.
     """
-    raw = Tables(spark, root).sensor_readings.repartition(*rd.READING_KEY)
+    raw = Tables(spark, root).sensor_readings
     per_value = raw.groupBy(*rd.READING_KEY, "value").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -147,11 +145,9 @@ def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
         F.max("value").alias("max_value"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
-        F.max_by(
-            "value", F.struct("last_loaded_at", F.col("value").isNotNull().alias("has_value"), "value")
-        ).alias("final_value"),
+        F.max(F.struct("last_loaded_at", F.col("value").isNotNull().alias("has_value"), "value")).alias("_final"),
     )
-    return grouped.where(F.col("n_values") > 1)
+    return grouped.where(F.col("n_values") > 1).withColumn("final_value", F.col("_final.value")).drop("_final")
 
 
 OUT_OF_WINDOW_READINGS_SQL = """
@@ -221,7 +217,7 @@ WHERE l.station IN (SELECT station FROM station_catalog)
 GROUP BY 1, 2, 3"""
 
 
-def _catalog_current(t: Tables, extra_keys=(), partition_by=None) -> DataFrame:
+def _catalog_current(t: Tables, extra_keys=()) -> DataFrame:
     """Current readings of catalog stations and family codes, with the code's family."""
     codes = _codes(t)
     stations = broadcast_if_small(t.station_catalog.select("station"))
@@ -230,7 +226,7 @@ def _catalog_current(t: Tables, extra_keys=(), partition_by=None) -> DataFrame:
     )
     if extra_keys:
         raw = raw.withColumns(extra_keys)
-    current = rd.latest_readings(raw, partition_by=partition_by, extra_keys=list(extra_keys))
+    current = rd.latest_readings(raw, extra_keys=list(extra_keys))
     return current.join(codes.select("parameter", "family"), "parameter")
 
 
@@ -283,12 +279,12 @@ FROM seqd WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 6 HOUR"
 def reading_gap_runs(spark: SparkSession, root: str) -> DataFrame:
     """Gaps of more than six hours between neighbouring current readings.
 
-    The dedupe shuffle partitions by station, parameter and day, which the
-    per-day window reuses, so the feed is shuffled once.
+    The day rides along as a grouping key of the dedupe, so the per-day
+    window partitions the deduplicated rows without recomputing it.
     """
     t = Tables(spark, root)
     current = _catalog_current(
-        t, extra_keys={"day": F.col("ts").cast("date")}, partition_by=("station", "parameter", "day")
+        t, extra_keys={"day": F.col("ts").cast("date")}
     )
     gaps = rd.reading_gaps(current.select("station", "parameter", "day", "ts"))
     return gaps.select("station", "parameter", "gap_start", "gap_end", "gap_hours")

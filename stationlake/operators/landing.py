@@ -105,10 +105,12 @@ def write_bronze(rows: DataFrame, root: str) -> None:
     """Replace the bronze partitions of the keys present in ``rows``.
 
     ``rows`` holds the key columns, ``ts, parameter, value``. Keys not in
-    ``rows`` are left untouched. The rows arrive clustered by station and time
-    (range partitioned upstream), so each task writes few key folders.
+    ``rows`` are left untouched. Rows are range partitioned by key and time
+    first: each task writes contiguous runs of few keys (about one file per
+    key), and a key with very many rows is split across tasks by time.
     """
-    _write_partitions(rows.select(*BRONZE_COLUMNS), bronze_path(root), KEY_COLUMNS)
+    clustered = rows.select(*BRONZE_COLUMNS).repartitionByRange(*KEY_COLUMNS, "ts")
+    _write_partitions(clustered, bronze_path(root), KEY_COLUMNS)
 
 
 def count_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -191,6 +193,12 @@ EXPORT_RESULT = T.StructType(
 )
 
 
+# Exports are up to a few hundred KB each; small Arrow batches keep a writer
+# task's memory bounded whatever the number of exports.
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+EXPORTS_PER_BATCH = 64
+
+
 def _object_writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -230,5 +238,14 @@ def land_exports(exports: DataFrame, root: str) -> DataFrame:
     """
     if root.startswith("file:"):
         root = local_path(root)
+    spark = exports.sparkSession
     stored = exports.select("key", "content").repartition("key").mapInPandas(_object_writer(root), EXPORT_RESULT)
-    return cut_lineage(stored)
+    previous = spark.conf.get(ARROW_BATCH_CONF, None)
+    spark.conf.set(ARROW_BATCH_CONF, str(EXPORTS_PER_BATCH))
+    try:
+        return cut_lineage(stored)
+    finally:
+        if previous is None:
+            spark.conf.unset(ARROW_BATCH_CONF)
+        else:
+            spark.conf.set(ARROW_BATCH_CONF, previous)

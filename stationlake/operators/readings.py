@@ -19,38 +19,36 @@ from stationlake.functions import periods
 READING_KEY = ["station", "ts", "parameter"]
 
 
-def latest_readings(
-    raw: DataFrame,
-    partition_by: Sequence[str] | None = None,
-    by_range: bool = False,
-    extra_keys: Sequence[str] = (),
-) -> DataFrame:
+def _latest_choice() -> Column:
+    """Struct whose maximum is the current row: latest load, then a value over null, then the greatest value."""
+    return F.struct(
+        F.col("loaded_at").alias("loaded_at"),
+        F.col("value").isNotNull().alias("has_value"),
+        F.col("value").alias("value"),
+    )
+
+
+def latest_readings(raw: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """One current row per ``station, ts, parameter``.
 
     The row with the latest ``loaded_at`` wins; among rows tied on it the
     greatest value wins and a null value loses to any number. A later null does
     replace an earlier number. ``n_raw`` counts all raw rows of the key.
 
-    Two hash aggregations do it: the first settles ties within one
-    ``loaded_at``, the second keeps the latest load (``max_by``). Both group by
-    keys that contain ``partition_by`` (default: the reading key), so the feed
-    is shuffled once. Pass ``partition_by=("station", "ts")`` when the result is
-    next grouped by station and time (wide shapes), ``by_range=True`` to range
-    partition (contiguous, skew-balanced runs of a station's series, as for
-    partitioned writes). ``extra_keys`` are columns that depend only on the
-    reading key (a day, a month) and are carried along as grouping keys so that
-    a later step can partition by them without another shuffle.
+    One aggregation takes the ``max`` of a ``(loaded_at, has_value, value)``
+    struct. It is partially aggregated before the shuffle, so repeated and
+    re-sent copies of a reading are combined map-side: a reading delivered a
+    huge number of times never gathers in one task. ``extra_keys`` are
+    columns that depend only on the reading key (a day, a month) and are
+    carried along as grouping keys.
     """
     keys = READING_KEY + list(extra_keys)
-    cols = list(partition_by) if partition_by else READING_KEY
-    shuffled = raw.repartitionByRange(*cols) if by_range else raw.repartition(*cols)
-    per_load = shuffled.groupBy(*keys, "loaded_at").agg(
-        F.max("value").alias("value"), F.count(F.lit(1)).alias("n")
-    )
-    return per_load.groupBy(*keys).agg(
-        F.max_by("value", "loaded_at").alias("value"),
-        F.max("loaded_at").alias("loaded_at"),
-        F.sum("n").alias("n_raw"),
+    best = raw.groupBy(*keys).agg(F.max(_latest_choice()).alias("_best"), F.count(F.lit(1)).alias("n_raw"))
+    return best.select(
+        *keys,
+        F.col("_best.value").alias("value"),
+        F.col("_best.loaded_at").alias("loaded_at"),
+        "n_raw",
     )
 
 
@@ -93,6 +91,20 @@ def filter_parameters(readings: DataFrame, codes: Sequence[str]) -> DataFrame:
     return readings.where(F.col("parameter").isin(list(codes)))
 
 
+def latest_wide(raw: DataFrame, codes: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Current readings of ``codes`` in the export's shape, straight from raw rows.
+
+    One aggregation per ``keys`` and ``ts`` keeps, for each code, the max of
+    the current-row struct among that code's raw rows, so the dedupe and the
+    pivot share one shuffle and copies are combined map-side.
+    """
+    picked = raw.where(F.col("parameter").isin(list(codes)))
+    best = picked.groupBy(*keys, "ts").agg(
+        *[F.max(F.when(F.col("parameter") == F.lit(c), _latest_choice())).alias(c) for c in codes]
+    )
+    return best.select(*keys, "ts", *[F.col(f"{c}.value").alias(c) for c in codes])
+
+
 def to_wide(rows: DataFrame, codes: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The export's table shape: one row per ``keys`` and ``ts``, one column per code.
 

@@ -62,7 +62,7 @@ def planned_keys(
 
 
 def current_readings_for(raw: DataFrame, keyed: DataFrame, codes: Sequence[str] = ALL_CODES) -> DataFrame:
-    """Current readings that ``keyed`` requests can select, range partitioned by station and time.
+    """Current readings that ``keyed`` requests can select.
 
     The raw feed is narrowed before the dedupe shuffle: to the requests'
     stations (a checked-size broadcast semi join), to the family codes and to
@@ -76,7 +76,7 @@ def current_readings_for(raw: DataFrame, keyed: DataFrame, codes: Sequence[str]
         narrowed = narrowed.where((F.col("ts") >= F.lit(span["lo"])) & (F.col("ts") < F.lit(span["hi"])))
     stations = broadcast_if_small(keyed.select("station").distinct())
     narrowed = narrowed.join(stations, "station", "left_semi")
-    return rd.latest_readings(narrowed, partition_by=("station", "ts"), by_range=True)
+    return rd.latest_readings(narrowed)
 
 
 def land_requests(spark: SparkSession, raw: DataFrame, keyed: DataFrame, root: str) -> DataFrame:

@@ -119,3 +119,13 @@ def test_extract_equals_request_by_request(spark):
     by_seq = {s for s, *_ in got}
     assert 4 not in by_seq and {1, 2, 3} <= by_seq
     assert {m for s, m, *_ in got if s == 2} == {8}
+
+
+def test_copies_combine_before_the_shuffle(spark):
+    rows = [("A", at(0), "NO2", 1.0, at(5))] * 50 + [("B", at(1), "R", 2.0, at(6))]
+    df = rd.latest_readings(spark.createDataFrame(rows, RAW))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange")
+    assert "partial_max" in plan[exchange:]
+    assert plan.count("Exchange") == 1
+    assert {(r.station, r.n_raw) for r in df.collect()} == {("A", 50), ("B", 1)}
