@@ -17,10 +17,6 @@ from stationlake.functions.text import compare_form
 from stationlake.operators.joins import broadcast_if_small
 from stationlake.session import cut_lineage
 
-NORMALIZE_ERRORS = ["missing_family", "bad_family", "bad_date", "bad_time"]
-RESOLVE_ERRORS = ["missing_station", "unknown_station", "ambiguous_station"]
-
-
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Typed request fields as a family name, dates, times, a period and an error.
 

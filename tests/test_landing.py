@@ -162,3 +162,15 @@ def test_rebuilt_manifest_matches_bronze(spark, scratch):
     }
     assert all(r.date_from.day == 1 and (r.date_to + dt.timedelta(days=1)).day == 1 for r in rebuilt)
     assert set(KEY_COLUMNS) <= set(landing.read_manifest(spark, scratch).columns)
+
+
+def test_stored_exports_read_back_through_binary_files(spark, scratch):
+    payloads = [(f"2025/{m}/METEO/Station_{i}.xlsx", bytes([i, m]) * (100 + i)) for i in range(3) for m in (9, 10)]
+    target = os.path.join(scratch, "tree")
+    landing.land_exports(spark.createDataFrame(payloads, "key string, content binary"), target).collect()
+    listing = landed.read_export_tree(spark, target)
+    fitting, quarantine = landed.split_listing(listing, "file:" + target + "/")
+    got = {r.key: (r.length, bytes(r.content)) for r in fitting.collect()}
+    assert got == {k: (len(v), v) for k, v in payloads}
+    assert quarantine.count() == 0
+    assert {(r.year, r.month, r.family) for r in fitting.collect()} == {(2025, 9, "METEO"), (2025, 10, "METEO")}
