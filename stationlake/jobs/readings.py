@@ -474,3 +474,51 @@ def approx_distinct_timestamps_per_key(spark: SparkSession, root: str) -> DataFr
     micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ts"))
     sketch = F.hll_sketch_agg(micros, 16)
     return rows.groupBy(*KEY_COLUMNS).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_ts"))
+
+
+# Readings are expected on a 10-minute grid: 144 slots a day.
+SLOT_MINUTES = 10
+
+STATION_MONTH_COMPLETENESS_SQL = f"""WITH {LATEST_CTE}
+SELECT l.station, CAST(date_trunc('month', l.ts) AS DATE) AS month_start, l.parameter, any_value(p.family) AS family,
+  count(DISTINCT (epoch_us(l.ts) // 600000000)) AS n_slots,
+  CAST(144 * dayofmonth(last_day(any_value(l.ts))) AS BIGINT) AS expected_slots,
+  count(DISTINCT (epoch_us(l.ts) // 600000000)) / (144.0 * dayofmonth(last_day(any_value(l.ts)))) AS completeness
+FROM latest l
+JOIN (SELECT DISTINCT parameter, family FROM parameter_codes) p USING (parameter)
+WHERE l.value IS NOT NULL AND l.station IN (SELECT station FROM station_catalog)
+GROUP BY 1, 2, 3"""
+
+
+def station_month_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of a month's 10-minute slots that hold a current, non-null reading.
+
+    Per catalog station, calendar month and family parameter: ``n_slots``
+    (distinct 10-minute slots with a value), ``expected_slots`` (144 per day
+    of the month) and ``completeness``, so months can be ranked by how much of
+    their series is missing. Slots are counted exactly with a two-level
+    aggregation (slot, then month), each combined map-side.
+    """
+    t = Tables(spark, root)
+    current = _catalog_current(t).where(F.col("value").isNotNull())
+    minutes = F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ts"))
+    slots = current.select(
+        "station",
+        periods.month_start(F.col("ts")).alias("month_start"),
+        "parameter",
+        "family",
+        F.floor(minutes / F.lit(SLOT_MINUTES)).alias("slot"),
+    ).distinct()
+    per_month = slots.groupBy("station", "month_start", "parameter").agg(
+        F.first("family").alias("family"), F.count(F.lit(1)).alias("n_slots")
+    )
+    expected = (F.dayofmonth(F.last_day("month_start")) * F.lit(24 * 60 // SLOT_MINUTES)).cast("long")
+    return per_month.select(
+        "station",
+        "month_start",
+        "parameter",
+        "family",
+        "n_slots",
+        expected.alias("expected_slots"),
+        (F.col("n_slots") / expected).alias("completeness"),
+    )
