@@ -161,3 +161,37 @@ def test_ingest_validation_accounts_for_every_row(spark, data_dir, scratch):
     raw = spark.read.parquet(root + "/sensor_readings.parquet").count()
     assert clean.agg({"n_copies": "sum"}).first()[0] + quarantined.count() == raw
     assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= {"unknown_station", "unknown_parameter"}
+
+
+PLAN_SQL = """
+months AS (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2025-11-01', INTERVAL 1 MONTH)) AS m),
+kept AS (SELECT station, slug FROM slugs WHERE slug <> '' AND slug IN (SELECT slug FROM slugs GROUP BY slug HAVING count(*) = 1)),
+codes AS (SELECT DISTINCT family, parameter FROM parameter_codes),
+plan AS (SELECT k.station, k.slug, CAST(m AS DATE) AS m, f.family FROM kept k, months, (VALUES ('METEO'), ('CONTAMINANTE')) f(family))
+SELECT CAST(year(p.m) AS INT) AS year, CAST(month(p.m) AS INT) AS month, p.family, p.slug AS station_slug,
+       l.ts, l.parameter, l.value
+FROM plan p
+JOIN codes c ON c.family = p.family
+LEFT JOIN latest l ON l.station = p.station AND l.parameter = c.parameter
+  AND l.ts >= p.m AND l.ts < p.m + INTERVAL 1 MONTH"""
+
+
+def test_coverage_and_pollutant_wide_brute_force(spark, data_dir):
+    root = data_dir / SF
+    con = duck_for(root)
+    catalog = pd.read_parquet(root / "station_catalog.parquet")
+    con.register("slugs", pd.DataFrame({"station": catalog.station, "slug": [slugify(s) for s in catalog.station]}))
+    con.execute(f"CREATE TEMP TABLE rows AS WITH {reading_jobs.LATEST_CTE}, {PLAN_SQL}")
+    coverage = con.execute(
+        """SELECT year, month, family, station_slug, count(ts), count(ts) FILTER (WHERE ts IS NOT NULL AND value IS NULL),
+                  count(DISTINCT ts), count(DISTINCT parameter), min(ts), max(ts)
+           FROM rows GROUP BY ALL"""
+    ).fetchall()
+    assert rows_of(reading_jobs.key_coverage_report(spark, str(root))) == expected(coverage)
+    codes = ["PM10", "PM25", "NO2", "O3", "SO2", "CO", "CO2"]
+    cols = ", ".join(f"max(value) FILTER (WHERE parameter = '{c}')" for c in codes)
+    wide = con.execute(
+        f"""SELECT year, month, family, station_slug, ts, {cols} FROM rows
+            WHERE family = 'CONTAMINANTE' AND ts IS NOT NULL GROUP BY year, month, family, station_slug, ts"""
+    ).fetchall()
+    assert rows_of(reading_jobs.backfill_pollutant_wide(spark, str(root))) == expected(wide)
