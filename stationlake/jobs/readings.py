@@ -441,11 +441,21 @@ def key_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """What each planned landing key holds: rows, nulls, times, parameters, span."""
     t = Tables(spark, root)
     keyed, rows = _plan_rows(spark, t)
-    stats = rows.groupBy(*KEY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null_values"),
-        F.count_distinct("ts").alias("n_ts"),
-        F.count_distinct("parameter").alias("n_parameters"),
+    # Distinct counts without expanding rows: aggregate per key and ts first
+    # (distinct ts is then a row count), and keep the parameters seen as a
+    # bit mask over the 13 family codes (distinct parameters is its bit count).
+    code_list = ", ".join(f"'{c}'" for c in ALL_CODES)
+    bit = F.expr(f"shiftleft(1L, CAST(array_position(array({code_list}), parameter) - 1 AS INT))")
+    per_ts = rows.groupBy(*KEY_COLUMNS, "ts").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
+        F.bit_or(bit).alias("params"),
+    )
+    stats = per_ts.groupBy(*KEY_COLUMNS).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_null").alias("n_null_values"),
+        F.count(F.lit(1)).alias("n_ts"),
+        F.bit_count(F.bit_or("params")).cast("long").alias("n_parameters"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
