@@ -195,3 +195,32 @@ def test_coverage_and_pollutant_wide_brute_force(spark, data_dir):
             WHERE family = 'CONTAMINANTE' AND ts IS NOT NULL GROUP BY year, month, family, station_slug, ts"""
     ).fetchall()
     assert rows_of(reading_jobs.backfill_pollutant_wide(spark, str(root))) == expected(wide)
+
+
+def test_request_queue_lands_winner_rows(spark, data_dir, keyed):
+    from stationlake.jobs import backfill as backfill_jobs
+
+    root = str(data_dir / SF)
+    winners = keyed.sort_values("seq").groupby("key").tail(1)
+    extracted = reading_jobs.extract_requested_readings(spark, root).groupBy("seq").count().toPandas()
+    counts = dict(zip(extracted.seq, extracted["count"]))
+    want = [(r.year, r.month, r.family, r.station_slug, r.seq, int(counts.get(r.seq, 0))) for r in winners.itertuples()]
+    got = backfill_jobs.run_request_queue(spark, root).select("year", "month", "family", "station_slug", "seq", "n_rows")
+    assert rows_of(got) == expected(want)
+
+
+def test_catch_up_lands_coverage_of_unfinished_keys(spark, data_dir):
+    from stationlake.jobs import backfill as backfill_jobs
+
+    root = str(data_dir / SF)
+    runs = pd.read_parquet(data_dir / SF / "run_history.parquet")
+    task = {"web_scrapers.scraper_meteo": "METEO", "web_scrapers.scraper_contaminante": "CONTAMINANTE"}
+    done = {
+        (r.logical_date.year, r.logical_date.month, task[r.task_id], slugify(r.station))
+        for r in runs.itertuples()
+        if r.state == "success" and r.task_id in task
+    }
+    coverage = reading_jobs.key_coverage_report(spark, root).select("year", "month", "family", "station_slug", "n_rows")
+    want = [tuple(r) for r in coverage.collect() if tuple(r)[:4] not in done]
+    got = backfill_jobs.catch_up_after_stop(spark, root).select("year", "month", "family", "station_slug", "n_rows")
+    assert rows_of(got) == expected(want)
