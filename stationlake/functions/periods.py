@@ -19,6 +19,15 @@ SCHEDULE_START = dt.date(2023, 1, 1)
 SCHEDULE_END = dt.date(2025, 11, 1)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of the session time zone.
+
+    ``F.lit(datetime)`` makes a session-zone timestamp; the readings are
+    wall-clock times, so bounds are built from text instead.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_date(text: Column) -> Column:
     """Date from ``yyyy-M-d`` text; null for other formats or impossible dates."""
     return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))

@@ -163,7 +163,7 @@ def out_of_window_readings(spark: SparkSession, root: str) -> DataFrame:
     end_month = periods.SCHEDULE_END
     end = dt.datetime(end_month.year + end_month.month // 12, end_month.month % 12 + 1, 1)
     raw = Tables(spark, root).sensor_readings
-    outside = raw.where((F.col("ts") < F.lit(start)) | (F.col("ts") >= F.lit(end)))
+    outside = raw.where((F.col("ts") < periods.wall_clock(start)) | (F.col("ts") >= periods.wall_clock(end)))
     return outside.groupBy("station", periods.month_start(F.col("ts")).alias("month_start")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
@@ -481,7 +481,7 @@ def approx_distinct_timestamps_per_key(spark: SparkSession, root: str) -> DataFr
     """
     t = Tables(spark, root)
     _, rows = _plan_rows(spark, t)
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ts"))
+    micros = F.timestamp_diff("MICROSECOND", periods.wall_clock(EPOCH), F.col("ts"))
     sketch = F.hll_sketch_agg(micros, 16)
     return rows.groupBy(*KEY_COLUMNS).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_ts"))
 
@@ -511,7 +511,7 @@ def station_month_completeness(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     current = _catalog_current(t).where(F.col("value").isNotNull())
-    minutes = F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ts"))
+    minutes = F.timestamp_diff("MINUTE", periods.wall_clock(EPOCH), F.col("ts"))
     slots = current.select(
         "station",
         periods.month_start(F.col("ts")).alias("month_start"),

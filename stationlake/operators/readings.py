@@ -78,7 +78,7 @@ def filter_period(
     full. Literal bounds push down into the Parquet scan.
     """
     start, end = period_bounds(date_from, date_to, time_from, time_to)
-    return readings.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    return readings.where((F.col("ts") >= periods.wall_clock(start)) & (F.col("ts") < periods.wall_clock(end)))
 
 
 def filter_station(readings: DataFrame, station: str) -> DataFrame:

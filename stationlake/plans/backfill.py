@@ -73,7 +73,8 @@ def current_readings_for(raw: DataFrame, keyed: DataFrame, codes: Sequence[str]
     span = keyed.agg(F.min("start_ts").alias("lo"), F.max("end_ts").alias("hi")).first()
     narrowed = raw.where(F.col("parameter").isin(list(codes)))
     if span is not None and span["lo"] is not None:
-        narrowed = narrowed.where((F.col("ts") >= F.lit(span["lo"])) & (F.col("ts") < F.lit(span["hi"])))
+        lo, hi = periods.wall_clock(span["lo"]), periods.wall_clock(span["hi"])
+        narrowed = narrowed.where((F.col("ts") >= lo) & (F.col("ts") < hi))
     stations = broadcast_if_small(keyed.select("station").distinct())
     narrowed = narrowed.join(stations, "station", "left_semi")
     return rd.latest_readings(narrowed)
