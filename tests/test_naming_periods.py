@@ -14,9 +14,9 @@ SLUG_CASES = [
     ("Nº 5", "No_5"),
     ("ﬁn", "fin"),
     ("½", "12"),
-    ("a b", "a_b"),
+    ("a\u00a0b", "a_b"),  # no-break space
     ("a…b", "ab"),
-    ("Católica", "Catolica"),
+    ("Cato\u0301lica", "Catolica"),  # decomposed on purpose
     ("Straße", "Strae"),
     ("A–B", "AB"),
     ("A-B", "A_B"),
