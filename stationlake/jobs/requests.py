@@ -114,45 +114,8 @@ def _keyed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlapping_request_periods(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of valid requests for one station and family whose periods overlap under different keys.
-
-    Requests are bucketed by the calendar months their periods touch and
-    paired only within a bucket, so candidates are requests of the same
-    station, family and month, never a whole station's history. A pair is
-    emitted in the month where its overlap starts, so it appears once.
-    """
-    keyed = _keyed(spark, root).where(F.col("start_ts") < F.col("end_ts"))
-    buckets = keyed.select(
-        "seq",
-        "station",
-        "family",
-        "key",
-        "start_ts",
-        "end_ts",
-        F.explode(periods.month_starts_between(F.col("start_ts"), F.col("end_ts"))).alias("bucket"),
-    )
-    a = buckets.select([F.col(c).alias(f"{c}_a") for c in buckets.columns])
-    b = buckets.select([F.col(c).alias(f"{c}_b") for c in buckets.columns])
-    pairs = a.join(
-        b,
-        (F.col("station_a") == F.col("station_b"))
-        & (F.col("family_a") == F.col("family_b"))
-        & (F.col("bucket_a") == F.col("bucket_b"))
-        & (F.col("seq_a") < F.col("seq_b"))
-        & (F.col("key_a") != F.col("key_b")),
-    )
-    overlap_start = F.greatest("start_ts_a", "start_ts_b")
-    overlap_end = F.least("end_ts_a", "end_ts_b")
-    return pairs.where(
-        (overlap_start < overlap_end) & (F.col("bucket_a") == periods.month_start(overlap_start))
-    ).select(
-        "seq_a",
-        "seq_b",
-        "key_a",
-        "key_b",
-        overlap_start.alias("overlap_start"),
-        overlap_end.alias("overlap_end"),
-    )
+    """Pairs of valid requests for one station and family whose periods overlap under different keys."""
+    return rq.overlapping_periods(_keyed(spark, root))
 
 
 def landing_key_collisions(spark: SparkSession, root: str) -> DataFrame:

@@ -269,3 +269,51 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
         *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order)],
         *[F.col(f"_best.{c}").alias(c) for c in payload],
     )
+
+
+def overlapping_periods(keyed: DataFrame) -> DataFrame:
+    """Pairs of keyed requests for one station and family whose periods overlap under different keys.
+
+    ``keyed`` holds ``seq, station, family, key, start_ts, end_ts`` (valid
+    requests, see :func:`landing_keys`). Output: ``seq_a < seq_b``, both keys,
+    and the overlap ``[overlap_start, overlap_end)``.
+
+    Requests are first collapsed into distinct (station, family, key, period)
+    groups, so reruns that repeat a request count once. Groups are bucketed by
+    the calendar months their periods touch and paired only within a bucket,
+    and only with groups of another key; a pair is kept in the month where
+    its overlap starts, so it appears once. Only overlapping group pairs are
+    expanded back to their requests, so the work follows the output, not the
+    number of reruns.
+    """
+    keyed = keyed.where(F.col("start_ts") < F.col("end_ts"))
+    group_cols = ["station", "family", "key", "start_ts", "end_ts"]
+    groups = keyed.select(*group_cols).distinct()
+    buckets = groups.select(
+        *group_cols, F.explode(periods.month_starts_between(F.col("start_ts"), F.col("end_ts"))).alias("bucket")
+    )
+    a = buckets.select([F.col(c).alias(f"{c}_a") for c in buckets.columns])
+    b = buckets.select([F.col(c).alias(f"{c}_b") for c in buckets.columns])
+    overlap_start = F.greatest("start_ts_a", "start_ts_b")
+    overlap_end = F.least("end_ts_a", "end_ts_b")
+    group_pairs = a.join(
+        b,
+        (F.col("station_a") == F.col("station_b"))
+        & (F.col("family_a") == F.col("family_b"))
+        & (F.col("bucket_a") == F.col("bucket_b"))
+        & (F.col("key_a") != F.col("key_b")),
+    ).where((overlap_start < overlap_end) & (F.col("bucket_a") == periods.month_start(overlap_start)))
+    members = keyed.select("seq", *group_cols)
+    side_a = members.select([F.col(c).alias(f"{c}_a") for c in members.columns])
+    side_b = members.select([F.col(c).alias(f"{c}_b") for c in members.columns])
+    on_a = [f"{c}_a" for c in group_cols]
+    on_b = [f"{c}_b" for c in group_cols]
+    pairs = group_pairs.join(side_a, on_a).join(side_b, on_b).where(F.col("seq_a") < F.col("seq_b"))
+    return pairs.select(
+        "seq_a",
+        "seq_b",
+        "key_a",
+        "key_b",
+        overlap_start.alias("overlap_start"),
+        overlap_end.alias("overlap_end"),
+    )

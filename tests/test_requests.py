@@ -154,3 +154,31 @@ def test_latest_per_key_keeps_greatest(spark):
     )
     out = rq.latest_per_key(df, ["key"], ["seq", "at", "id"]).collect()
     assert [(r.seq, r.id) for r in out] == [(2, 3)]
+
+
+def test_overlapping_periods_match_brute_force(spark):
+    rows = [
+        (1, "Plaza Carretas", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (2, "Plaza Carretas", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (3, "Plaza Carretas", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (4, "Plaza Carretas", "METEO", "2025-08-15", "2025-09-14", None, None),
+        (5, "Plaza Carretas", "METEO", "2025-07-20", "2025-10-05", None, None),
+        (6, "Plaza Carretas", "CONTAMINANTE", "2025-09-10", "2025-09-12", None, None),
+        (7, "Plaza Isabel II", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (8, "Plaza Carretas", "METEO", "2025-10-01", "2025-10-31", None, None),
+        (9, "Plaza Carretas", "METEO", "2025-09-30", "2025-09-01", None, None),
+        (10, "Plaza Carretas", "METEO", "2025-08-15", "2025-09-14", "08:00", "09:00"),
+    ]
+    keyed = rq.landing_keys(requests_df(spark, rows), catalog(spark))
+    local = keyed.select("seq", "station", "family", "key", "start_ts", "end_ts").collect()
+    want = set()
+    for a in local:
+        for b in local:
+            if a.seq < b.seq and a.station == b.station and a.family == b.family and a.key != b.key:
+                lo, hi = max(a.start_ts, b.start_ts), min(a.end_ts, b.end_ts)
+                if lo < hi:
+                    want.add((a.seq, b.seq, a.key, b.key, lo, hi))
+    got = {tuple(r) for r in rq.overlapping_periods(keyed).collect()}
+    assert got == want
+    assert (1, 4, "2025/9/METEO/Plaza_Carretas.xlsx", "2025/8/METEO/Plaza_Carretas.xlsx", dt.datetime(2025, 9, 1), dt.datetime(2025, 9, 15)) in got
+    assert len(got) > 8
