@@ -1,27 +1,13 @@
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = [
-    "station_catalog",
-    "parameter_codes",
-    "sensor_readings",
-    "scrape_requests",
-    "downloads",
-    "landed_objects",
-    "run_history",
-]
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
@@ -50,37 +36,3 @@ def spark():
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="stationlake-test-")
-
-
-def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder / (t + '.parquet')}')")
-    return con
-
-
-def norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, (bytes, bytearray)):
-        return bytes(v)
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from conftest import duck_for
+from tablecheck import duck_for
 from pyspark.sql import functions as F
 
 from stationlake.jobs import landing as landing_jobs

@@ -6,7 +6,7 @@ import itertools
 
 import pandas as pd
 import pytest
-from conftest import duck_for, norm
+from tablecheck import duck_for, norm
 
 from stationlake.functions.naming import slugify
 from stationlake.jobs import landing as landing_jobs
