@@ -129,3 +129,30 @@ def test_copies_combine_before_the_shuffle(spark):
     assert "partial_max" in plan[exchange:]
     assert plan.count("Exchange") == 1
     assert {(r.station, r.n_raw) for r in df.collect()} == {("A", 50), ("B", 1)}
+
+
+def test_month_completeness_counts_slots(spark, scratch):
+    import os
+
+    from stationlake.jobs import readings as reading_jobs
+
+    base = dt.datetime(2025, 10, 1)
+    rows = []
+    for minute in range(0, 60, 2):
+        rows.append(("A", base + dt.timedelta(minutes=minute), "NO2", 1.0, base))
+    rows.append(("A", base + dt.timedelta(hours=5), "NO2", None, base))
+    rows.append(("A", base + dt.timedelta(hours=6), "NO2", 2.0, base))
+    rows.append(("A", base + dt.timedelta(hours=6), "NO2", None, base + dt.timedelta(days=1)))
+    rows.append(("A", base + dt.timedelta(hours=7), "NOX", 2.0, base))
+    rows.append(("Z", base, "NO2", 2.0, base))
+    root = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, RAW).write.parquet(f"{root}/sensor_readings.parquet")
+    spark.createDataFrame([(1, "A", None, None)], "station_id long, station string, opened date, retired date").write.parquet(
+        f"{root}/station_catalog.parquet"
+    )
+    spark.createDataFrame([("CONTAMINANTE", "NO2", 2)], "family string, parameter string, position int").write.parquet(
+        f"{root}/parameter_codes.parquet"
+    )
+    out = reading_jobs.station_month_completeness(spark, root).collect()
+    assert [(r.station, r.parameter, r.n_slots, r.expected_slots) for r in out] == [("A", "NO2", 6, 31 * 144)]
+    assert abs(out[0].completeness - 6 / (31 * 144)) < 1e-12
