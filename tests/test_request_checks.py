@@ -224,3 +224,17 @@ def test_catch_up_lands_coverage_of_unfinished_keys(spark, data_dir):
     want = [tuple(r) for r in coverage.collect() if tuple(r)[:4] not in done]
     got = backfill_jobs.catch_up_after_stop(spark, root).select("year", "month", "family", "station_slug", "n_rows")
     assert rows_of(got) == expected(want)
+
+
+def test_request_queue_quarantines_exactly_the_failing_requests(spark, data_dir, scratch):
+    from stationlake.plans import backfill as plans
+    from stationlake.sources.tables import Tables
+
+    root = str(data_dir / "odd")
+    t = Tables(spark, root)
+    plans.run_request_queue(spark, t.scrape_requests, t.station_catalog, t.sensor_readings, scratch)
+    quarantined = spark.read.parquet(f"{scratch}/quarantine/requests")
+    assert rows_of(quarantined.select("seq", "station", "family", "error")) == rows_of(
+        request_jobs.request_error_report(spark, root)
+    )
+    assert quarantined.count() > 0
