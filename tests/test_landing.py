@@ -174,3 +174,21 @@ def test_stored_exports_read_back_through_binary_files(spark, scratch):
     assert got == {k: (len(v), v) for k, v in payloads}
     assert quarantine.count() == 0
     assert {(r.year, r.month, r.family) for r in fitting.collect()} == {(2025, 9, "METEO"), (2025, 10, "METEO")}
+
+
+def test_backfill_extraction_plan_pushes_filters_and_broadcasts_requests(spark, data_dir):
+    from stationlake.operators import extraction
+    from stationlake.sources.tables import Tables
+
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    keyed = backfill.planned_keys(spark, t.station_catalog)
+    rows = extraction.extract(backfill.current_readings_for(t.sensor_readings, keyed), keyed)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "BroadcastHashJoin" in plan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sensor_readings" in line][0]
+    assert "GreaterThanOrEqual(ts" in scan and "LessThan(ts" in scan and "In(parameter" in scan
+    assert "loaded_at" in scan and "ReadSchema" in scan
