@@ -10,6 +10,7 @@ hashes; two different words share one with a chance of about 2 to the -64.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,29 +85,35 @@ def word_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and where each text's words begin in them."""
-    data, at = utf8(texts)
-    starts = word_starts(data, at)
+def run_hashes(symbols: np.ndarray, starts: np.ndarray, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A hash for each run of symbols, from its start up to the next one's.
+
+    ``values`` gives each symbol a random 64-bit number, 0 for one to be left
+    out. Runs are hashed a piece at a time; a single longer run makes its own."""
     out = np.empty(len(starts), np.uint64)
-    values = _byte_values(lower)
     k = 0
     while k < len(starts):
-        # Whole words only; a single longer word makes its own piece.
         end = max(k + 1, int(np.searchsorted(starts, starts[k] + PIECE)) - 1)
         if end + 1 >= len(starts):
             end = len(starts)
-        begin, stop = starts[k], starts[end] if end < len(starts) else len(data)
+        begin, stop = starts[k], starts[end] if end < len(starts) else len(symbols)
         size = 1 << int(max(PIECE * 2, stop - begin) - 1).bit_length()
         powers, inverse = _powers(size)
         own = starts[k:end] - begin
-        sums = np.add.reduceat(values[data[begin:stop]] * powers[: stop - begin], own)
+        sums = np.add.reduceat(values(symbols[begin:stop]) * powers[: stop - begin], own)
         out[k:end] = mix(sums * inverse[own])
         k = end
-    return out, np.searchsorted(starts, at)
+    return out
+
+
+def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and where each text's words begin in them."""
+    data, at = utf8(texts)
+    starts = word_starts(data, at)
+    return run_hashes(data, starts, _byte_values(lower).__getitem__), np.searchsorted(starts, at)
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20):
+def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about so many bytes of text each, one row at least."""
     ends = utf8(batch.column(column))[1][1:]
     row = 0
