@@ -62,9 +62,9 @@ class RisingSequence:
         n = len(self.low)
         inside = wanted >= self.first
         x = np.where(inside, wanted - self.first, np.uint64(0))
-        high = (x >> np.uint64(self.low_bits)).astype(np.int64)
-        known = high < len(self.begins) - 1
-        high = np.where(known, high, 0)
+        high = x >> np.uint64(self.low_bits)
+        known = high < np.uint64(len(self.begins) - 1)
+        high = np.where(known, high, np.uint64(0)).astype(np.int64)
         low = x & np.uint64((1 << self.low_bits) - 1)
         a, stop = self.begins[high].astype(np.int64), self.begins[high + 1].astype(np.int64)
         b = stop.copy()
