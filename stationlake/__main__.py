@@ -10,7 +10,7 @@ import argparse
 import inspect
 
 from stationlake.jobs import backfill, landing, readings, requests, runs
-from stationlake.session import build_session
+from stationlake.session import LANDING_ROOT_CONF, build_session
 
 MODULES = [requests, readings, landing, runs, backfill]
 
@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_root", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--landing-root", default=None, help="lasting folder of landing jobs, found again by later runs")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in jobs or not args.tables_root or not args.output:
         parser.error("give a job name (see --list), a tables folder and an output path")
     spark = build_session(args.master)
+    if args.landing_root:
+        spark.conf.set(LANDING_ROOT_CONF, args.landing_root)
     jobs[args.job](spark, args.tables_root).write.mode("overwrite").parquet(args.output)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Year-month-day text: four-digit year, one- or two-digit month and day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Time of day H:MM or HH:MM from 00:00 to 23:59.
-TIME_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+TIME_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 DEFAULT_TIME_FROM = "00:00"
 DEFAULT_TIME_TO = "23:59"
 

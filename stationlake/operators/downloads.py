@@ -40,11 +40,12 @@ def unusable_downloads(downloads: DataFrame, keyed: DataFrame) -> DataFrame:
     """
     winners = latest_downloads(downloads, keyed).select("download_id", F.lit(True).alias("winner"))
     valid = keyed.select("seq").distinct().withColumn("valid", F.lit(True))
-    marked = downloads.select("download_id", "seq", "content").join(winners, "download_id", "left").join(
+    empty = F.col("content").isNull().alias("empty")
+    marked = downloads.select("download_id", "seq", empty).join(winners, "download_id", "left").join(
         valid, "seq", "left"
     )
     reason = (
-        F.when(F.col("content").isNull(), F.lit("null_content"))
+        F.when(F.col("empty"), F.lit("null_content"))
         .when(F.col("valid").isNull(), F.lit("invalid_request"))
         .otherwise(F.lit("superseded"))
     )

@@ -4,11 +4,11 @@ Layout under a landing root:
 
 - ``bronze/``: rows partitioned by ``year, month, family, station_slug``. A run
   replaces exactly the partitions of the keys it lands (dynamic partition
-  overwrite). A landed key without rows holds one marker row with null ``ts``
-  so that a rerun clears earlier rows of that key; readers drop markers.
+  overwrite). A key that had rows and lost them in a rerun holds one marker row
+  with null ``ts`` instead; readers drop markers.
 - ``manifest/``: one row per landed key (``n_rows`` included, 0 too),
-  partitioned by ``year, month``. It is written after the data, so a stop
-  between the two leaves keys pending, never missing.
+  partitioned by ``year, month``. It is written after the data, and rows of keys
+  landed again have a null ``n_rows`` meanwhile, so a stop leaves keys pending.
 - export objects: ``{root}/{year}/{month}/{FAMILY}/{slug}.xlsx``, written
   unchanged by executor tasks.
 """
@@ -89,7 +89,8 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     path = manifest_path(root)
     if not _exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA).select(*MANIFEST_COLUMNS)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(*MANIFEST_COLUMNS)
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(*MANIFEST_COLUMNS)
+    return rows.where(F.col("n_rows").isNotNull())
 
 
 def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -121,9 +122,11 @@ def count_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     ).drop("n")
 
 
-def clear_empty_keys(root: str, manifest_rows: DataFrame) -> None:
-    """Replace bronze of landed keys that now have no rows with a marker row."""
-    markers = manifest_rows.where(F.col("n_rows") == 0).select(
+def clear_empty_keys(spark: SparkSession, root: str, manifest_rows: DataFrame) -> None:
+    """Replace bronze of landed keys that had rows and now have none with a marker row."""
+    held = read_bronze(spark, root, with_markers=True).select(*KEY_COLUMNS).distinct()
+    emptied = cut_lineage(manifest_rows.where(F.col("n_rows") == 0).join(held, KEY_COLUMNS, "left_semi"))
+    markers = emptied.select(
         *KEY_COLUMNS,
         F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(None).cast("string").alias("parameter"),
@@ -163,23 +166,34 @@ def update_manifest(spark: SparkSession, root: str, rows: DataFrame) -> None:
     )
 
 
+def mark_pending(spark: SparkSession, root: str, keys: DataFrame) -> None:
+    """Take landed keys back to pending before their bronze changes: their manifest rows lose ``n_rows``."""
+    landed = read_manifest(spark, root).join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
+    pending = cut_lineage(landed.withColumn("n_rows", F.lit(None).cast("long")))
+    if not pending.isEmpty():
+        update_manifest(spark, root, pending)
+
+
 def land_rows(spark: SparkSession, root: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Land extracted ``rows`` for the landing ``keys`` and record them.
 
     ``keys`` holds ``K, seq, date_from, date_to``, one row per key landed in
     this run, with or without rows. The rows are computed once and persisted
     (memory, spilling to disk; lost blocks are recomputed from lineage) for the
-    bronze write and the per-key counts. Keys that came out empty get a marker
-    row, which replaces earlier rows of theirs; the manifest is written last.
+    bronze write and the per-key counts. Keys that had rows and came out empty
+    get a marker row in their place. Keys landed before are pending from the
+    start until the manifest is written, last of all, so a stop in between
+    never looks finished.
     Returns the new manifest rows.
     """
+    mark_pending(spark, root, keys)
     rows = rows.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_bronze(rows, root)
         counted = cut_lineage(count_rows(rows, keys))
     finally:
         rows.unpersist()
-    clear_empty_keys(root, counted)
+    clear_empty_keys(spark, root, counted)
     update_manifest(spark, root, counted)
     return counted.select(*MANIFEST_COLUMNS)
 

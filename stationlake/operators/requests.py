@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import families, naming, periods
 from stationlake.functions.text import compare_form
 from stationlake.operators.joins import broadcast_if_small
+from stationlake.operators.ranks import with_rank
 from stationlake.session import cut_lineage
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -200,15 +201,8 @@ def request_errors(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def station_ranks(catalog: DataFrame) -> DataFrame:
-    """``station_id, station, station_rank``: 0-based rank of each station by id.
-
-    Consecutive ranks come from ``zipWithIndex`` over the id-sorted catalog,
-    which counts each partition and offsets it, so no task holds the catalog.
-    """
-    spark = catalog.sparkSession
-    ordered = catalog.select("station_id", "station").orderBy("station_id")
-    ranked = ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1]))
-    return spark.createDataFrame(ranked, "station_id long, station string, station_rank long")
+    """``station_id, station, station_rank``: 0-based rank of each station by id."""
+    return with_rank(catalog.select("station_id", "station"), [F.col("station_id")], "station_rank")
 
 
 def plan_monthly_requests(

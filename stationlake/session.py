@@ -51,13 +51,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def landing_root(spark: SparkSession) -> str:
-    """A fresh folder for one landing run.
+    """The folder that landing jobs write to.
 
-    Under ``spark.stationlake.landing.root`` when set, else under the shared
+    ``spark.stationlake.landing.root`` as it stands when set, so that a later
+    run finds what an earlier one landed; else a fresh folder under the shared
     checkpoint folder.
     """
-    base = spark.conf.get(LANDING_ROOT_CONF, None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/landing-{uuid.uuid4().hex}"
+    lasting = spark.conf.get(LANDING_ROOT_CONF, None)
+    return lasting.rstrip("/") if lasting else f"{checkpoint_dir(spark).rstrip('/')}/landing-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

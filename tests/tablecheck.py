@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import math
+import unicodedata
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,14 @@ def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def expected_slug(name: str | None) -> str | None:
+    """The slug by its rules, a character at a time."""
+    if name is None:
+        return None
+    kept = [c for c in unicodedata.normalize("NFKD", name) if ord(c) < 128 and c != "."]
+    return "_".join("".join(c if c.isalnum() else " " for c in kept).split())
+
+
 def norm(v):
     if v is None:
         return None

@@ -16,7 +16,7 @@ CATALOG = "station_id long, station string, opened date, retired date"
 
 
 def test_exports_land_at_exact_keys_and_replace(spark, scratch):
-    payloads = [("2025/9/METEO/Plaza_Carretas.xlsx", b"first"), ("2025/10/CONTAMINANTE/A_B.xlsx", b"")]
+    payloads = [("2025/9/METEO/Puerto_Lirio.xlsx", b"first"), ("2025/10/CONTAMINANTE/A_B.xlsx", b"")]
     df = spark.createDataFrame(payloads, "key string, content binary")
     target = os.path.join(scratch, "exports")
     stored = {r.key: r for r in landing.land_exports(df, target).collect()}
@@ -25,19 +25,19 @@ def test_exports_land_at_exact_keys_and_replace(spark, scratch):
             assert f.read() == data
         assert stored[key].length == len(data)
         assert stored[key].md5 == hashlib.md5(data).hexdigest()
-    again = spark.createDataFrame([("2025/9/METEO/Plaza_Carretas.xlsx", b"second")], "key string, content binary")
+    again = spark.createDataFrame([("2025/9/METEO/Puerto_Lirio.xlsx", b"second")], "key string, content binary")
     landing.land_exports(again, target).collect()
-    with open(os.path.join(target, "2025/9/METEO/Plaza_Carretas.xlsx"), "rb") as f:
+    with open(os.path.join(target, "2025/9/METEO/Puerto_Lirio.xlsx"), "rb") as f:
         assert f.read() == b"second"
     names = [n for _, _, files in os.walk(target) for n in files]
-    assert sorted(names) == ["A_B.xlsx", "Plaza_Carretas.xlsx"]
+    assert sorted(names) == ["A_B.xlsx", "Puerto_Lirio.xlsx"]
 
 
 def test_listing_split_and_repairs(spark):
     prefix = "file:/srv/landing/air/"
     paths = [
-        "2025/9/METEO/Plaza_Carretas.xlsx",
-        "2025/09/METEO/Plaza_Carretas.xlsx",
+        "2025/9/METEO/Puerto_Lirio.xlsx",
+        "2025/09/METEO/Puerto_Lirio.xlsx",
         "2025/10/meteo/Other.xlsx",
         "2025/13/METEO/X.xlsx",
         "2025/9/METEO/.xlsx",
@@ -50,12 +50,12 @@ def test_listing_split_and_repairs(spark):
         "path string, length long, content binary",
     )
     fitting, quarantine = landed.split_listing(listing, prefix)
-    assert sorted(r.key for r in fitting.collect()) == ["2025/9/METEO/007.xlsx", "2025/9/METEO/Plaza_Carretas.xlsx"]
-    assert {r.station_slug for r in fitting.collect()} == {"007", "Plaza_Carretas"}
+    assert sorted(r.key for r in fitting.collect()) == ["2025/9/METEO/007.xlsx", "2025/9/METEO/Puerto_Lirio.xlsx"]
+    assert {r.station_slug for r in fitting.collect()} == {"007", "Puerto_Lirio"}
     assert quarantine.count() == len(paths) + 1 - 2
     repairs = {r.path[len(prefix):]: (r.repaired_key, r.conflict) for r in landed.path_repairs(listing, prefix).collect()}
     assert repairs == {
-        "2025/09/METEO/Plaza_Carretas.xlsx": ("2025/9/METEO/Plaza_Carretas.xlsx", True),
+        "2025/09/METEO/Puerto_Lirio.xlsx": ("2025/9/METEO/Puerto_Lirio.xlsx", True),
         "2025/10/meteo/Other.xlsx": ("2025/10/METEO/Other.xlsx", False),
     }
 
@@ -73,19 +73,19 @@ def test_bronze_keeps_key_text_and_rows(spark, scratch):
 
 def small_world(spark):
     catalog = spark.createDataFrame(
-        [(1, "Plaza Carretas", None, None), (2, "Plaza Isabel II", None, None), (3, "Paseo A-B", None, None), (4, "Paseo A B", None, None)],
+        [(1, "Puerto Lirio", None, None), (2, "Colina Alta", None, None), (3, "Paseo A-B", None, None), (4, "Paseo A B", None, None)],
         CATALOG,
     )
     rows = []
-    for station in ("Plaza Carretas", "Plaza Isabel II", "Paseo A-B"):
+    for station in ("Puerto Lirio", "Colina Alta", "Paseo A-B"):
         for day in range(0, 120, 3):
             ts = dt.datetime(2025, 8, 1) + dt.timedelta(days=day, hours=1)
             for code in ("R", "NO2", "NOX"):
                 rows.append((station, ts, code, float(day), ts + dt.timedelta(minutes=5)))
     # a re-sent reading, an exact repeat and rows outside the schedule
-    rows.append(("Plaza Carretas", dt.datetime(2025, 8, 1, 1), "R", 99.0, dt.datetime(2025, 9, 5)))
+    rows.append(("Puerto Lirio", dt.datetime(2025, 8, 1, 1), "R", 99.0, dt.datetime(2025, 9, 5)))
     rows.append(rows[0])
-    rows.append(("Plaza Carretas", dt.datetime(2025, 12, 3), "R", 1.0, dt.datetime(2025, 12, 3)))
+    rows.append(("Puerto Lirio", dt.datetime(2025, 12, 3), "R", 1.0, dt.datetime(2025, 12, 3)))
     return catalog, spark.createDataFrame(rows, READINGS)
 
 
@@ -100,11 +100,11 @@ def test_backfill_lands_keys_and_second_run_changes_nothing(spark, scratch):
     catalog, raw = small_world(spark)
     first = manifest_map(backfill.monthly_backfill(spark, catalog, raw, scratch, **MONTHS))
     slugs = {k[3] for k in first}
-    assert slugs == {"Plaza_Carretas", "Plaza_Isabel_II"}
+    assert slugs == {"Puerto_Lirio", "Colina_Alta"}
     assert len(first) == 2 * 5 * 2
-    assert first[(2025, 8, "METEO", "Plaza_Carretas")] == 11
-    assert first[(2025, 12, "METEO", "Plaza_Carretas")] == 1
-    assert first[(2025, 12, "CONTAMINANTE", "Plaza_Carretas")] == 0
+    assert first[(2025, 8, "METEO", "Puerto_Lirio")] == 11
+    assert first[(2025, 12, "METEO", "Puerto_Lirio")] == 1
+    assert first[(2025, 12, "CONTAMINANTE", "Puerto_Lirio")] == 0
     bronze = landing.read_bronze(spark, scratch)
     assert bronze.count() == sum(first.values())
     assert bronze.where((F.col("parameter") == "R") & (F.col("ts") == dt.datetime(2025, 8, 1, 1))).first().value == 99.0
@@ -123,32 +123,32 @@ def test_forced_rerun_replaces_only_its_keys_and_clears_empty_ones(spark, scratc
     before = landing.read_bronze(spark, scratch)
     other = sorted(before.where(F.col("month") != 9).collect())
     # September's readings of one station disappear from the feed.
-    trimmed = raw.where(~((F.col("station") == "Plaza Isabel II") & (F.month("ts") == 9)))
+    trimmed = raw.where(~((F.col("station") == "Colina Alta") & (F.month("ts") == 9)))
     new = manifest_map(backfill.forced_rerun(spark, catalog, trimmed, scratch, [dt.date(2025, 9, 1)]))
     assert set(k[1] for k in new) == {9}
-    assert new[(2025, 9, "METEO", "Plaza_Isabel_II")] == 0
+    assert new[(2025, 9, "METEO", "Colina_Alta")] == 0
     after = landing.read_bronze(spark, scratch)
-    assert after.where((F.col("month") == 9) & (F.col("station_slug") == "Plaza_Isabel_II")).count() == 0
+    assert after.where((F.col("month") == 9) & (F.col("station_slug") == "Colina_Alta")).count() == 0
     assert sorted(after.where(F.col("month") != 9).collect()) == other
     manifest = manifest_map(landing.read_manifest(spark, scratch))
-    assert manifest[(2025, 9, "METEO", "Plaza_Isabel_II")] == 0
-    assert manifest[(2025, 8, "METEO", "Plaza_Isabel_II")] == 11
+    assert manifest[(2025, 9, "METEO", "Colina_Alta")] == 0
+    assert manifest[(2025, 8, "METEO", "Colina_Alta")] == 11
 
 
 def test_catch_up_lands_only_unfinished_keys_once(spark, scratch):
     catalog, raw = small_world(spark)
     runs = spark.createDataFrame(
         [
-            ("d1", "r1", dt.datetime(2025, 8, 1), "Plaza Carretas", "web_scrapers.scraper_meteo", 1, "success", None, None),
-            ("d1", "r1", dt.datetime(2025, 8, 1), "Plaza Carretas", "web_scrapers.scraper_contaminante", 1, "failed", None, None),
-            ("d1", "r1", dt.datetime(2025, 8, 1), "Plaza Carretas", "web_scrapers.scraper_contaminante", 2, "running", None, None),
+            ("d1", "r1", dt.datetime(2025, 8, 1), "Puerto Lirio", "web_scrapers.scraper_meteo", 1, "success", None, None),
+            ("d1", "r1", dt.datetime(2025, 8, 1), "Puerto Lirio", "web_scrapers.scraper_contaminante", 1, "failed", None, None),
+            ("d1", "r1", dt.datetime(2025, 8, 1), "Puerto Lirio", "web_scrapers.scraper_contaminante", 2, "running", None, None),
         ],
         "dag_id string, run_id string, logical_date timestamp_ntz, station string, task_id string, try_number int, "
         "state string, start_date timestamp_ntz, end_date timestamp_ntz",
     )
     landed_now = manifest_map(backfill.catch_up(spark, catalog, raw, runs, scratch))
-    assert (2025, 8, "METEO", "Plaza_Carretas") not in landed_now
-    assert (2025, 8, "CONTAMINANTE", "Plaza_Carretas") in landed_now
+    assert (2025, 8, "METEO", "Puerto_Lirio") not in landed_now
+    assert (2025, 8, "CONTAMINANTE", "Puerto_Lirio") in landed_now
     assert len(landed_now) == 35 * 2 * 2 - 1
     assert manifest_map(backfill.catch_up(spark, catalog, raw, runs, scratch)) == {}
 

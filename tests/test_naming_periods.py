@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import naming, periods
 from stationlake.operators import readings as rd
+from tablecheck import expected_slug
 
 SLUG_CASES = [
     ("Nº 5", "No_5"),
@@ -16,15 +17,15 @@ SLUG_CASES = [
     ("½", "12"),
     ("a\u00a0b", "a_b"),  # no-break space
     ("a…b", "ab"),
-    ("Cato\u0301lica", "Catolica"),  # decomposed on purpose
+    ("Da\u0301rsena", "Darsena"),  # decomposed on purpose
     ("Straße", "Strae"),
     ("A–B", "AB"),
     ("A-B", "A_B"),
     ("__a__b__", "a_b"),
     ("北京", ""),
     (None, None),
-    ("Av. Toreros frente C.P. Feria", "Av_Toreros_frente_CP_Feria"),
-    ("Avda. Isabel La Católica (Isleta)", "Avda_Isabel_La_Catolica_Isleta"),
+    ("Muelle C.N. Bahía", "Muelle_CN_Bahia"),
+    ("Mirador de la Sal (Dársena)", "Mirador_de_la_Sal_Darsena"),
     ("Glorieta del Ñandú (C.E.I.P. Aurora)", "Glorieta_del_Nandu_CEIP_Aurora"),
     ("Ronda Sur – Km. 2", "Ronda_Sur_Km_2"),
     ("Camino de l’Olivar", "Camino_de_lOlivar"),
@@ -47,12 +48,12 @@ def test_slug_laws(spark, names):
     for row in twice:
         assert row.s == row.s2
         assert re.fullmatch(naming.SLUG_PATTERN, row.s)
-        assert row.s == naming.slugify(row.name)
+        assert row.s == expected_slug(row.name)
 
 
 def test_landing_key_is_unpadded_and_null_safe(spark):
     df = spark.createDataFrame(
-        [(dt.date(2025, 9, 1), "METEO", "Plaza_Carretas"), (dt.date(2025, 10, 1), None, "x")],
+        [(dt.date(2025, 9, 1), "METEO", "Puerto_Lirio"), (dt.date(2025, 10, 1), None, "x")],
         "d date, family string, slug string",
     )
     keys = [
@@ -61,7 +62,7 @@ def test_landing_key_is_unpadded_and_null_safe(spark):
             naming.landing_key(F.year("d"), F.month("d"), F.col("family"), F.col("slug")).alias("k")
         ).collect()
     ]
-    assert keys == ["2025/9/METEO/Plaza_Carretas.xlsx", None]
+    assert keys == ["2025/9/METEO/Puerto_Lirio.xlsx", None]
 
 
 WINDOWS = [

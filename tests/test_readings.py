@@ -85,7 +85,7 @@ def test_gaps_match_brute_force(spark):
 
 def test_extract_equals_request_by_request(spark):
     rng = random.Random(3)
-    stations = ["Plaza Carretas", "Plaza Isabel II"]
+    stations = ["Puerto Lirio", "Colina Alta"]
     codes = families.WEATHER_PARAMETERS + families.POLLUTANT_PARAMETERS + ["NOX"]
     rows = []
     for _ in range(3000):
@@ -95,11 +95,11 @@ def test_extract_equals_request_by_request(spark):
     current = current.dropDuplicates(["station", "ts", "parameter"])
     catalog = spark.createDataFrame([(i, s) for i, s in enumerate(stations)], "station_id long, station string")
     requests = [
-        (1, "Plaza Carretas", "METEO", "2025-08-01", "2025-08-31", None, None),
-        (2, "Plaza Carretas", "CONTAMINANTE", "2025-08-15", "2025-10-14", "08:00", "20:00"),
+        (1, "Puerto Lirio", "METEO", "2025-08-01", "2025-08-31", None, None),
+        (2, "Puerto Lirio", "CONTAMINANTE", "2025-08-15", "2025-10-14", "08:00", "20:00"),
         (3, "plaza isabel ii", "Contaminantes", "2025-09-01", "2025-09-30", None, None),
-        (4, "Plaza Carretas", "METEO", "2025-09-30", "2025-09-01", None, None),
-        (5, "Plaza Carretas", "METEO", "2025-09-10", "2025-09-10", "10:00", "10:00"),
+        (4, "Puerto Lirio", "METEO", "2025-09-30", "2025-09-01", None, None),
+        (5, "Puerto Lirio", "METEO", "2025-09-10", "2025-09-10", "10:00", "10:00"),
     ]
     req = spark.createDataFrame(
         requests,

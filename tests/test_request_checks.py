@@ -6,9 +6,8 @@ import itertools
 
 import pandas as pd
 import pytest
-from tablecheck import duck_for, norm
+from tablecheck import expected_slug, duck_for, norm
 
-from stationlake.functions.naming import slugify
 from stationlake.jobs import landing as landing_jobs
 from stationlake.jobs import readings as reading_jobs
 from stationlake.jobs import requests as request_jobs
@@ -69,7 +68,7 @@ def test_collisions_and_unrequested_keys(spark, data_dir, keyed):
     want = []
     for month in pd.date_range("2023-01-01", "2025-11-01", freq="MS"):
         for station in catalog.station:
-            slug = slugify(station)
+            slug = expected_slug(station)
             for family in ("METEO", "CONTAMINANTE"):
                 key = f"{month.year}/{month.month}/{family}/{slug}.xlsx"
                 if slug and key not in asked:
@@ -108,7 +107,7 @@ def test_landing_audits_brute_force(spark, data_dir, keyed):
     task = {"web_scrapers.scraper_meteo": "METEO", "web_scrapers.scraper_contaminante": "CONTAMINANTE"}
     ok = runs[(runs.state == "success") & runs.task_id.isin(list(task))]
     done = {
-        f"{r.logical_date.year}/{r.logical_date.month}/{task[r.task_id]}/{slugify(r.station)}.xlsx" for r in ok.itertuples()
+        f"{r.logical_date.year}/{r.logical_date.month}/{task[r.task_id]}/{expected_slug(r.station)}.xlsx" for r in ok.itertuples()
     }
     found = dict(zip(fit.key, fit.length))
     want = []
@@ -180,7 +179,7 @@ def test_coverage_and_pollutant_wide_brute_force(spark, data_dir):
     root = data_dir / SF
     con = duck_for(root)
     catalog = pd.read_parquet(root / "station_catalog.parquet")
-    con.register("slugs", pd.DataFrame({"station": catalog.station, "slug": [slugify(s) for s in catalog.station]}))
+    con.register("slugs", pd.DataFrame({"station": catalog.station, "slug": [expected_slug(s) for s in catalog.station]}))
     con.execute(f"CREATE TEMP TABLE rows AS WITH {reading_jobs.LATEST_CTE}, {PLAN_SQL}")
     coverage = con.execute(
         """SELECT year, month, family, station_slug, count(ts), count(ts) FILTER (WHERE ts IS NOT NULL AND value IS NULL),
@@ -216,7 +215,7 @@ def test_catch_up_lands_coverage_of_unfinished_keys(spark, data_dir):
     runs = pd.read_parquet(data_dir / SF / "run_history.parquet")
     task = {"web_scrapers.scraper_meteo": "METEO", "web_scrapers.scraper_contaminante": "CONTAMINANTE"}
     done = {
-        (r.logical_date.year, r.logical_date.month, task[r.task_id], slugify(r.station))
+        (r.logical_date.year, r.logical_date.month, task[r.task_id], expected_slug(r.station))
         for r in runs.itertuples()
         if r.state == "success" and r.task_id in task
     }

@@ -7,23 +7,15 @@ from pyspark.sql import functions as F
 from stationlake.functions import families
 from stationlake.operators import requests as rq
 
-# Example catalog for these tests: fifteen station names as one network lists them.
+# A catalog made up for these tests: names that contain the same word, accents, brackets.
 STATIONS = [
-    "Almansa esq. Hnos. Falcó (Hospital)",
-    "Arq. Vandelvira (CSC El Ensanche)",
-    "Av. España esq. Tetuán",
-    "Av. España frente Punta",
-    "Av. Toreros frente C.P. Feria",
-    "Avda. Isabel La Católica (Isleta)",
-    "Calle Caba Villacerrada",
-    "Ctra. Madrid esq. Cronista",
-    "Isleta Paseo Cuba (Ranas)",
-    "Paseo Cuba (Fábrica Harinas)",
-    "Paseo Feria Isleta Molino",
-    "Plaza Carretas",
-    "Plaza Isabel II",
-    "Rosario esquina Arquitecto Vandelvira",
-    "Seminario (Hospital Perpetuo Socorro)",
+    "Puerto Lirio",
+    "Colina Alta",
+    "Mirador Viejo",
+    "Mirador de la Sal (Dársena)",
+    "Dársena Norte",
+    "Nueva Dársena Sur",
+    "Lirio Blanco km. 3",
 ]
 
 REQUEST_COLUMNS = (
@@ -40,25 +32,24 @@ def requests_df(spark, rows):
 
 
 def test_station_match_cases(spark):
-    texts = ["carretas", "plaza   isabel ii", "Isabel", "Av. España", "Vandelvira", "Isleta", "Catolica", "", None]
+    texts = ["puerto", "colina   alta", "Lirio", "Mirador", "Dársena", "Darsena", "", None, "blanco\u00a0km. 3"]
     rows = [(i, t, "METEO", "2025-09-01", "2025-09-30", None, None) for i, t in enumerate(texts)]
     rows += [(100 + i, s, "METEO", "2025-09-01", "2025-09-30", None, None) for i, s in enumerate(STATIONS)]
     out = {r.seq: r for r in rq.resolve_stations(requests_df(spark, rows), catalog(spark)).collect()}
-    assert (out[0].station, out[0].n_matches) == ("Plaza Carretas", 1)
-    assert (out[1].station, out[1].n_matches) == ("Plaza Isabel II", 1)
-    for seq in (2, 3, 4):
-        assert (out[seq].n_matches, out[seq].station_error) == (2, "ambiguous_station")
-    assert (out[5].n_matches, out[5].station_error) == (3, "ambiguous_station")
-    assert (out[6].n_matches, out[6].station_error) == (0, "unknown_station")
-    assert (out[7].n_matches, out[7].station_error) == (15, "ambiguous_station")
-    assert (out[8].n_matches, out[8].station_error) == (None, "missing_station")
+    assert (out[0].station, out[0].n_matches) == ("Puerto Lirio", 1)
+    assert (out[1].station, out[1].n_matches) == ("Colina Alta", 1)
+    assert (out[8].station, out[8].n_matches) == ("Lirio Blanco km. 3", 1)
+    for seq, n in ((2, 2), (3, 2), (4, 3), (6, 7)):
+        assert (out[seq].n_matches, out[seq].station_error) == (n, "ambiguous_station")
+    assert (out[5].n_matches, out[5].station_error) == (0, "unknown_station")
+    assert (out[7].n_matches, out[7].station_error) == (None, "missing_station")
     for i, s in enumerate(STATIONS):
         assert (out[100 + i].station, out[100 + i].n_matches, out[100 + i].station_error) == (s, 1, None)
 
 
 def test_decomposed_text_does_not_match_composed_name(spark):
-    # Made up for the test: the same name typed in decomposed form (o + combining acute).
-    decomposed = "Avda. Isabel La Cato\u0301lica (Isleta)"
+    # Made up for the test: the same name typed in decomposed form (a + combining acute).
+    decomposed = "Da\u0301rsena Norte"
     rows = [(1, decomposed, "METEO", "2025-09-01", "2025-09-30", None, None)]
     out = rq.resolve_stations(requests_df(spark, rows), catalog(spark)).collect()[0]
     assert out.station_error == "unknown_station"
@@ -66,15 +57,15 @@ def test_decomposed_text_does_not_match_composed_name(spark):
 
 def test_normalize_errors_and_defaults(spark):
     rows = [
-        (1, "Plaza Carretas", "meteo", "2025-09-01", "2025-09-30", None, None),
-        (2, "Plaza Carretas", None, "2025-09-01", "2025-09-30", None, None),
-        (3, "Plaza Carretas", "A/B", "2025-09-01", "2025-09-30", None, None),
-        (4, "Plaza Carretas", "METEO", "2025-02-30", "2025-03-31", None, None),
-        (5, "Plaza Carretas", "METEO", "2025-09-01", "2025-09-30", "25:00", None),
-        (6, "Plaza Carretas", "METEO", "2025-9-1", "2025-09-10", "8:00", "20:00"),
-        (7, "Plaza Carretas", "METEO", "2025-10-01", "2025-09-01", None, None),
-        (8, "Plaza Carretas", None, None, "2025-09-01", "99:99", None),
-        (9, "Plaza Carretas", " Meteo ", "01/03/2024", "2024-03-31", None, None),
+        (1, "Puerto Lirio", "meteo", "2025-09-01", "2025-09-30", None, None),
+        (2, "Puerto Lirio", None, "2025-09-01", "2025-09-30", None, None),
+        (3, "Puerto Lirio", "A/B", "2025-09-01", "2025-09-30", None, None),
+        (4, "Puerto Lirio", "METEO", "2025-02-30", "2025-03-31", None, None),
+        (5, "Puerto Lirio", "METEO", "2025-09-01", "2025-09-30", "25:00", None),
+        (6, "Puerto Lirio", "METEO", "2025-9-1", "2025-09-10", "8:00", "20:00"),
+        (7, "Puerto Lirio", "METEO", "2025-10-01", "2025-09-01", None, None),
+        (8, "Puerto Lirio", None, None, "2025-09-01", "99:99", None),
+        (9, "Puerto Lirio", " Meteo ", "01/03/2024", "2024-03-31", None, None),
     ]
     out = {r.seq: r for r in rq.normalize_requests(requests_df(spark, rows)).collect()}
     assert out[1].family == "METEO" and out[1].error is None
@@ -94,21 +85,21 @@ def test_normalize_errors_and_defaults(spark):
 
 def test_keys_and_parameter_lists(spark):
     rows = [
-        (1, "Plaza Carretas", "meteo", "2025-09-01", "2025-09-30", None, None),
-        (2, "Plaza Carretas", "Contaminante", "2025-10-01", "2025-10-31", None, None),
-        (3, "Plaza Carretas", "contaminantes", "2025-09-01", "2025-09-30", None, None),
-        (4, "Plaza Carretas", "METEO", "2024-12-15", "2025-02-10", None, None),
-        (5, "Plaza Carretas", "METEO", "2025-9-1", "2025-09-10", None, None),
-        (6, "Plaza Carretas", "METEO", "2025-02-30", "2025-03-31", None, None),
-        (7, "Plaza Carretas", None, "2025-09-01", "2025-09-30", None, None),
+        (1, "Puerto Lirio", "meteo", "2025-09-01", "2025-09-30", None, None),
+        (2, "Puerto Lirio", "Contaminante", "2025-10-01", "2025-10-31", None, None),
+        (3, "Puerto Lirio", "contaminantes", "2025-09-01", "2025-09-30", None, None),
+        (4, "Puerto Lirio", "METEO", "2024-12-15", "2025-02-10", None, None),
+        (5, "Puerto Lirio", "METEO", "2025-9-1", "2025-09-10", None, None),
+        (6, "Puerto Lirio", "METEO", "2025-02-30", "2025-03-31", None, None),
+        (7, "Puerto Lirio", None, "2025-09-01", "2025-09-30", None, None),
     ]
     keyed = {r.seq: r.key for r in rq.landing_keys(requests_df(spark, rows), catalog(spark)).collect()}
     assert keyed == {
-        1: "2025/9/METEO/Plaza_Carretas.xlsx",
-        2: "2025/10/CONTAMINANTE/Plaza_Carretas.xlsx",
-        3: "2025/9/CONTAMINANTES/Plaza_Carretas.xlsx",
-        4: "2024/12/METEO/Plaza_Carretas.xlsx",
-        5: "2025/9/METEO/Plaza_Carretas.xlsx",
+        1: "2025/9/METEO/Puerto_Lirio.xlsx",
+        2: "2025/10/CONTAMINANTE/Puerto_Lirio.xlsx",
+        3: "2025/9/CONTAMINANTES/Puerto_Lirio.xlsx",
+        4: "2024/12/METEO/Puerto_Lirio.xlsx",
+        5: "2025/9/METEO/Puerto_Lirio.xlsx",
     }
     fams = requests_df(spark, rows).select("seq", F.upper("family").alias("family"))
     params = {}
@@ -122,7 +113,7 @@ def test_keys_and_parameter_lists(spark):
 
 
 def test_empty_slug_is_an_error(spark):
-    cat = spark.createDataFrame([(1, "北京"), (2, "Plaza Carretas")], "station_id long, station string")
+    cat = spark.createDataFrame([(1, "北京"), (2, "Puerto Lirio")], "station_id long, station string")
     rows = [(1, "北京", "METEO", "2025-09-01", "2025-09-30", None, None)]
     errors = rq.request_errors(requests_df(spark, rows), cat).collect()
     assert [(r.seq, r.error) for r in errors] == [(1, "empty_slug")]
@@ -131,7 +122,7 @@ def test_empty_slug_is_an_error(spark):
 
 def test_plan_counts_and_order(spark):
     plan = rq.plan_monthly_requests(spark, catalog(spark)).orderBy("seq").collect()
-    assert len(plan) == 35 * 15 * 2
+    assert len(plan) == 35 * len(STATIONS) * 2
     assert [r.seq for r in plan] == list(range(1, len(plan) + 1))
     assert (plan[0].station, plan[0].family, plan[1].family) == (STATIONS[0], "METEO", "CONTAMINANTE")
     assert plan[2].station == STATIONS[1]
@@ -141,10 +132,10 @@ def test_plan_counts_and_order(spark):
 
 def test_kept_stations_drop_shared_and_empty_slugs(spark):
     cat = spark.createDataFrame(
-        [(1, "Paseo Fuente-Nueva"), (2, "Paseo Fuente Nueva"), (3, "北京"), (4, "Plaza Carretas")],
+        [(1, "Paseo Fuente-Nueva"), (2, "Paseo Fuente Nueva"), (3, "北京"), (4, "Puerto Lirio")],
         "station_id long, station string",
     )
-    assert [r.station for r in rq.kept_stations(cat).collect()] == ["Plaza Carretas"]
+    assert [r.station for r in rq.kept_stations(cat).collect()] == ["Puerto Lirio"]
 
 
 def test_latest_per_key_keeps_greatest(spark):
@@ -158,16 +149,16 @@ def test_latest_per_key_keeps_greatest(spark):
 
 def test_overlapping_periods_match_brute_force(spark):
     rows = [
-        (1, "Plaza Carretas", "METEO", "2025-09-01", "2025-09-30", None, None),
-        (2, "Plaza Carretas", "METEO", "2025-09-01", "2025-09-30", None, None),
-        (3, "Plaza Carretas", "METEO", "2025-09-01", "2025-09-30", None, None),
-        (4, "Plaza Carretas", "METEO", "2025-08-15", "2025-09-14", None, None),
-        (5, "Plaza Carretas", "METEO", "2025-07-20", "2025-10-05", None, None),
-        (6, "Plaza Carretas", "CONTAMINANTE", "2025-09-10", "2025-09-12", None, None),
-        (7, "Plaza Isabel II", "METEO", "2025-09-01", "2025-09-30", None, None),
-        (8, "Plaza Carretas", "METEO", "2025-10-01", "2025-10-31", None, None),
-        (9, "Plaza Carretas", "METEO", "2025-09-30", "2025-09-01", None, None),
-        (10, "Plaza Carretas", "METEO", "2025-08-15", "2025-09-14", "08:00", "09:00"),
+        (1, "Puerto Lirio", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (2, "Puerto Lirio", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (3, "Puerto Lirio", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (4, "Puerto Lirio", "METEO", "2025-08-15", "2025-09-14", None, None),
+        (5, "Puerto Lirio", "METEO", "2025-07-20", "2025-10-05", None, None),
+        (6, "Puerto Lirio", "CONTAMINANTE", "2025-09-10", "2025-09-12", None, None),
+        (7, "Colina Alta", "METEO", "2025-09-01", "2025-09-30", None, None),
+        (8, "Puerto Lirio", "METEO", "2025-10-01", "2025-10-31", None, None),
+        (9, "Puerto Lirio", "METEO", "2025-09-30", "2025-09-01", None, None),
+        (10, "Puerto Lirio", "METEO", "2025-08-15", "2025-09-14", "08:00", "09:00"),
     ]
     keyed = rq.landing_keys(requests_df(spark, rows), catalog(spark))
     local = keyed.select("seq", "station", "family", "key", "start_ts", "end_ts").collect()
@@ -180,5 +171,5 @@ def test_overlapping_periods_match_brute_force(spark):
                     want.add((a.seq, b.seq, a.key, b.key, lo, hi))
     got = {tuple(r) for r in rq.overlapping_periods(keyed).collect()}
     assert got == want
-    assert (1, 4, "2025/9/METEO/Plaza_Carretas.xlsx", "2025/8/METEO/Plaza_Carretas.xlsx", dt.datetime(2025, 9, 1), dt.datetime(2025, 9, 15)) in got
+    assert (1, 4, "2025/9/METEO/Puerto_Lirio.xlsx", "2025/8/METEO/Puerto_Lirio.xlsx", dt.datetime(2025, 9, 1), dt.datetime(2025, 9, 15)) in got
     assert len(got) > 8
