@@ -183,7 +183,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, vectors: np.ndarray,
     found = (
         labelled_texts(documents, labels, label, most)
         .mapInArrow(described, "label int, inputs binary")
-        .coalesce(1)
+        .repartition(1)
         .mapInArrow(fit, "part binary")
         .collect()
     )

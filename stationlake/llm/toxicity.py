@@ -162,7 +162,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     rows = (
         labelled_texts(documents, labels, label, most)
         .mapInArrow(_terms_of, "label int, buckets array<int>")
-        .coalesce(1)
+        .repartition(1)
         .mapInArrow(_fit, "bucket long, weight double, factors array<double>")
         .collect()
     )
