@@ -268,7 +268,8 @@ def _edges(texts: DataFrame, percent: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("bundle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content", "n_shingles", "shingles")
     )
-    return tables.groupBy("bundle", "i", "j").applyInArrow(_link(percent), "a long, b long")
+    # Dealt by all three, or one task would get every table of a large bundle.
+    return tables.repartition("bundle", "i", "j").groupBy("bundle", "i", "j").applyInArrow(_link(percent), "a long, b long")
 
 
 def _with_components(members: DataFrame, edges: DataFrame) -> DataFrame:
