@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.functions.naming import KEY_COLUMNS
-from stationlake.session import cut_lineage, local_path
+from stationlake.session import cut_lineage
+from stationlake.sources.landed import open_store
+from stationlake.sources.storage import exists
 
 BRONZE_SCHEMA = T.StructType(
     [
@@ -64,13 +66,6 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/manifest"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def read_bronze(spark: SparkSession, root: str, with_markers: bool = False) -> DataFrame:
     """Bronze rows with their declared schema; key columns keep their text form.
 
@@ -79,7 +74,7 @@ def read_bronze(spark: SparkSession, root: str, with_markers: bool = False) -> D
     ``with_markers``.
     """
     path = bronze_path(root)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
     df = spark.read.schema(BRONZE_SCHEMA).option("basePath", path).parquet(path).select(*BRONZE_COLUMNS)
     return df if with_markers else df.where(F.col("ts").isNotNull())
@@ -87,7 +82,7 @@ def read_bronze(spark: SparkSession, root: str, with_markers: bool = False) -> D
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     path = manifest_path(root)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA).select(*MANIFEST_COLUMNS)
     rows = spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(*MANIFEST_COLUMNS)
     return rows.where(F.col("n_rows").isNotNull())
@@ -151,7 +146,7 @@ def upsert_partitions(
     from the folder they replace, and each partition is written by one task
     (manifest-sized rows), so it holds one file.
     """
-    if _exists(spark, path):
+    if exists(spark, path):
         old = spark.read.schema(schema).parquet(path).select(*rows.columns)
         touched = rows.select(*partition_cols).distinct()
         kept = old.join(touched, partition_cols, "left_semi").join(rows.select(*key_cols), key_cols, "left_anti")
@@ -217,8 +212,7 @@ def _object_writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root)
-        base = base.rstrip("/")
+        filesystem, base = open_store(root)
         for batch in batches:
             out = []
             for key, content in zip(batch["key"], batch["content"]):
@@ -250,8 +244,6 @@ def land_exports(exports: DataFrame, root: str) -> DataFrame:
     rewrites the same bytes. Returns ``key, length, md5`` of what was stored,
     computed from the bytes written. Runs eagerly.
     """
-    if root.startswith("file:"):
-        root = local_path(root)
     spark = exports.sparkSession
     stored = exports.select("key", "content").repartition("key").mapInPandas(_object_writer(root), EXPORT_RESULT)
     previous = spark.conf.get(ARROW_BATCH_CONF, None)

@@ -28,8 +28,10 @@ def _latest_choice() -> Column:
     )
 
 
-def latest_readings(raw: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """One current row per ``station, ts, parameter``.
+def latest_readings(
+    raw: DataFrame, extra_keys: Sequence[str] = (), keys: Sequence[str] = tuple(READING_KEY)
+) -> DataFrame:
+    """One current row per reading, which ``keys`` tell apart.
 
     The row with the latest ``loaded_at`` wins; among rows tied on it the
     greatest value wins and a null value loses to any number. A later null does
@@ -42,7 +44,7 @@ def latest_readings(raw: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame
     columns that depend only on the reading key (a day, a month) and are
     carried along as grouping keys.
     """
-    keys = READING_KEY + list(extra_keys)
+    keys = [*keys, *extra_keys]
     best = raw.groupBy(*keys).agg(F.max(_latest_choice()).alias("_best"), F.count(F.lit(1)).alias("n_raw"))
     return best.select(
         *keys,

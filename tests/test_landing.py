@@ -165,17 +165,27 @@ def test_rebuilt_manifest_matches_bronze(spark, scratch):
 
 
 def test_stored_exports_read_back_through_binary_files(spark, scratch):
-    payloads = [(f"2025/{m}/METEO/Station_{i}.xlsx", bytes([i, m]) * (100 + i)) for i in range(3) for m in (9, 10)]
+    payloads = [(f"2025/{m}/METEO/Station_{i}.xlsx", bytes([i, m]) * (100 * i)) for i in range(3) for m in (9, 10)]
     target = os.path.join(scratch, "tree")
     landing.land_exports(spark.createDataFrame(payloads, "key string, content binary"), target).collect()
     listing = landed.read_export_tree(spark, target)
-    fitting, quarantine = landed.split_listing(listing, "file:" + target + "/")
+    fitting, quarantine = landed.split_listing(listing, target + "/")
     got = {r.key: (r.length, bytes(r.content)) for r in fitting.collect()}
     assert got == {k: (len(v), v) for k, v in payloads}
     assert quarantine.count() == 0
     assert {(r.year, r.month, r.family) for r in fitting.collect()} == {(2025, 9, "METEO"), (2025, 10, "METEO")}
 
 
+def test_store_addresses():
+    assert landed.store_address("file:///srv/air") == landed.store_address("/srv/air") == "/srv/air"
+    assert landed.store_address("s3a://bucket/air") == "s3://bucket/air"
+    assert landed.store_address("hdfs://names:8020/air") == "hdfs://names:8020/air"
+
+
+def test_missing_tree_has_no_exports(spark, scratch):
+    assert landed.read_export_tree(spark, f"{scratch}/none").count() == 0
+
+
 def test_backfill_extraction_plan_pushes_filters_and_broadcasts_requests(spark, data_dir):
     from stationlake.operators import extraction
     from stationlake.sources.tables import Tables
