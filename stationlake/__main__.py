@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from stationlake.jobs import backfill, landing, readings, requests, runs
+from stationlake.jobs import air_quality, backfill, landing, readings, requests, runs
 from stationlake.session import LANDING_ROOT_CONF, build_session
 
-MODULES = [requests, readings, landing, runs, backfill]
+MODULES = [requests, readings, landing, runs, backfill, air_quality]
 
 
 def available_jobs() -> dict:

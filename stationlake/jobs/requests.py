@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from stationlake.operators.joins import broadcast_if_small
 from stationlake.operators.runs import successful_tasks
 from stationlake.sources.tables import Tables
 
+EPOCH = dt.datetime(1970, 1, 1)
+
 
 def normalize_requests(spark: SparkSession, root: str) -> DataFrame:
     """Typed request fields as family, dates, default times, a period and an error."""
@@ -175,7 +179,7 @@ def catalog_load_validation(spark: SparkSession, root: str) -> DataFrame:
     same = slugs.groupBy("station_slug").agg(F.count(F.lit(1)).alias("n_same_slug"))
     forms = catalog.select("station_id", compare_form(F.col("station")).alias("sub"))
     containing = (
-        forms.join(rq.substring_index(catalog), "sub").groupBy("station_id").agg(F.count(F.lit(1)).alias("n_containing"))
+        forms.join(rq.substring_index(catalog, rq.typed_lengths(forms)), "sub").groupBy("station_id").agg(F.count(F.lit(1)).alias("n_containing"))
     )
     out = slugs.join(same, "station_slug").join(containing, "station_id", "left")
     return out.select(
@@ -188,14 +192,34 @@ def catalog_load_validation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pending_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Catch-up: the latest valid request of each key the scheduler has not finished."""
+def request_backlog_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Pending landing keys with their number of requests and the latest one's age in hours.
+
+    Ages count up to the latest submission in the whole request table, so they
+    don't depend on when the job runs.
+    """
     t = Tables(spark, root)
     keyed = rq.landing_keys(t.scrape_requests, t.station_catalog)
+    now = t.scrape_requests.agg(F.max("submitted_at")).first()[0]
+    per_key = keyed.groupBy("key").agg(F.count("*").alias("n_requests"), F.max("submitted_at").alias("last_submitted_at"))
+    age = F.timestamp_diff("MICROSECOND", F.col("last_submitted_at"), periods.wall_clock(now or EPOCH)) / F.lit(3.6e9)
+    return _pending(t, keyed).join(per_key, "key").select(
+        "key", "seq", "n_requests", "last_submitted_at", age.alias("age_hours")
+    )
+
+
+def _pending(t: Tables, keyed: DataFrame) -> DataFrame:
+    """The latest of the ``keyed`` requests for each key that the scheduler has not finished."""
     winners = rq.latest_per_key(keyed.select("key", "seq", "station", *KEY_COLUMNS), ["key"], ["seq"])
     done = successful_tasks(t.run_history).select("station", "year", "month", "family").distinct()
-    pending = winners.join(done, ["station", "year", "month", "family"], "left_anti")
-    return pending.select("seq", *KEY_COLUMNS, "key")
+    return winners.join(done, ["station", "year", "month", "family"], "left_anti")
+
+
+def pending_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Catch-up: the latest valid request of each key the scheduler has not finished."""
+    t = Tables(spark, root)
+    keyed = rq.landing_keys(t.scrape_requests, t.station_catalog)
+    return _pending(t, keyed).select("seq", *KEY_COLUMNS, "key")
 
 
 def requests_without_download(spark: SparkSession, root: str) -> DataFrame:

@@ -62,28 +62,24 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     ).drop("family_text")
 
 
-def substring_index(catalog: DataFrame) -> DataFrame:
-    """Every distinct substring of each station's compared name, the empty one included.
+def typed_lengths(forms: DataFrame) -> list[int]:
+    """The different lengths of compared texts ``sub``, a short list whatever their number."""
+    return [r[0] for r in forms.select(F.length("sub")).distinct().collect()]
 
-    ``sub, station``. A typed text names the stations whose index holds it, so
-    resolving is an equi-join that emits only true matches. The index grows
-    with the catalog times the square of a name's length (names are short).
+
+def substring_index(catalog: DataFrame, lengths: list[int]) -> DataFrame:
+    """Distinct substrings of each station's compared name that have one of ``lengths``.
+
+    ``sub, station``; length 0 gives each station the empty text. A typed text
+    names the stations whose index holds it, so resolving is an equi-join that
+    emits only true matches.
     """
     named = catalog.select("station", compare_form(F.col("station")).alias("form"))
-    with_len = named.withColumn("n", F.length("form"))
-    starts = with_len.select(
-        "station", "form", "n", F.explode(F.sequence(F.lit(1), F.greatest("n", F.lit(1)))).alias("i")
-    )
-    subs = starts.select(
-        "station",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.col("n") - F.col("i") + 1),
-                lambda k: F.substring(F.col("form"), F.col("i"), k),
-            )
-        ).alias("sub"),
-    )
-    return subs.distinct()
+    wanted = F.explode(F.array(*[F.lit(k) for k in sorted(lengths)]).cast("array<int>"))
+    sized = named.select("station", "form", wanted.alias("k")).where(F.col("k") <= F.length("form"))
+    last = F.when(F.col("k") == 0, 1).otherwise(F.length("form") - F.col("k") + 1)
+    starts = sized.select("station", "form", "k", F.explode(F.sequence(F.lit(1), last)).alias("i"))
+    return starts.select("station", F.substring(F.col("form"), F.col("i"), F.col("k")).alias("sub")).distinct()
 
 
 def match_station_texts(texts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -94,7 +90,7 @@ def match_station_texts(texts: DataFrame, catalog: DataFrame) -> DataFrame:
     count is checked small; the index side streams.
     """
     keyed = texts.select("text", compare_form(F.col("text")).alias("sub"))
-    index = substring_index(catalog)
+    index = substring_index(catalog, typed_lengths(keyed))
     return broadcast_if_small(keyed).join(index, "sub").select("text", "station")
 
 
@@ -106,15 +102,16 @@ def resolve_stations(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     ``missing_station``, ``unknown_station`` (no match), ``ambiguous_station``
     (several), else null. An empty text matches every station.
 
-    Matching runs once per distinct text, then joins back by text.
+    Each part of a name is counted over the catalog first, so a text that
+    matches many stations meets one row.
     """
     texts = requests.select(F.col("station").alias("text")).where(F.col("text").isNotNull()).distinct()
-    matches = match_station_texts(texts, catalog)
-    per_text = matches.groupBy("text").agg(
+    forms = texts.withColumn("sub", compare_form(F.col("text")))
+    named = substring_index(catalog, typed_lengths(forms)).groupBy("sub").agg(
         F.count(F.lit(1)).alias("n_matches"), F.min("station").alias("only_station")
     )
     resolved = (
-        texts.join(per_text, "text", "left")
+        forms.join(named, "sub", "left")
         .select(
             "text",
             F.coalesce("n_matches", F.lit(0)).alias("n_matches"),

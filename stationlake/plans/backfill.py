@@ -64,20 +64,20 @@ def planned_keys(
 def current_readings_for(raw: DataFrame, keyed: DataFrame, codes: Sequence[str] = ALL_CODES) -> DataFrame:
     """Current readings that ``keyed`` requests can select.
 
-    The raw feed is narrowed before the dedupe shuffle: to the requests'
-    stations (a checked-size broadcast semi join), to the family codes and to
+    The raw feed is narrowed before the dedupe shuffle: to the family codes and
     the requests' overall time span (literal bounds that reach the Parquet
-    scan). All three filters are on the reading key, so they do not change
-    which row is current.
+    scan), and to the stations, parameters and months that requests ask for (a
+    semi join, broadcast when small), so keys that are done cost no shuffle.
+    All filters are on the reading key and do not change which row is current.
     """
     span = keyed.agg(F.min("start_ts").alias("lo"), F.max("end_ts").alias("hi")).first()
     narrowed = raw.where(F.col("parameter").isin(list(codes)))
     if span is not None and span["lo"] is not None:
         lo, hi = periods.wall_clock(span["lo"]), periods.wall_clock(span["hi"])
         narrowed = narrowed.where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    stations = broadcast_if_small(keyed.select("station").distinct())
-    narrowed = narrowed.join(stations, "station", "left_semi")
-    return rd.latest_readings(narrowed)
+    asked = broadcast_if_small(extraction.request_buckets(keyed).select("station", "parameter", "bucket").distinct())
+    narrowed = narrowed.withColumn("bucket", periods.month_start(F.col("ts")))
+    return rd.latest_readings(narrowed.join(asked, ["station", "parameter", "bucket"], "left_semi"))
 
 
 def land_requests(spark: SparkSession, raw: DataFrame, keyed: DataFrame, root: str) -> DataFrame:
