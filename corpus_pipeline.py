@@ -1,7 +1,8 @@
 """The steps from raw documents to a training mix.
 
 Each step takes the documents that the one before it kept, and the folder of
-tables it may look things up in. ``run`` applies them in order; each result is
+tables it may look things up in. Documents without text pass all steps but the last,
+which takes texts by their words. ``run`` applies them in order; each result is
 written as Parquet in the shared checkpoint folder and read again.
 """
 
@@ -38,7 +39,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that share a ``doc_id`` are one document; they stay or go together."""
     return _without(docs, link_near_copies(docs).where("doc_id <> component_id"))
 
 
@@ -48,9 +51,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources: the documents taken, with the number of their ``copies``."""
+    """Weigh the sources: the documents taken, with the number of their ``copies``.
+
+    A column of that name is replaced. Rows that share a ``doc_id`` are taken as
+    often as the one taken most; rows without one can't be told apart and go."""
     copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(broadcast_if_small(cut_lineage(copies)), "doc_id")
+    return docs.drop("copies").join(broadcast_if_small(cut_lineage(copies)), "doc_id")
 
 
 STAGES = [
