@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.operators.joins import broadcast_if_small
 from stationlake.session import cut_lineage
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
-    """Each edge's first end with the smallest node it is joined to."""
-    return edges.groupBy("a").agg(F.min("b").alias("low"))
+    """Each edge's first end with the smallest node it is joined to.
+
+    Written out first, so that a join with it can broadcast it where it is small
+    and Spark can split the edges of a node that has very many of them where not."""
+    return broadcast_if_small(cut_lineage(edges.groupBy("a").agg(F.min("b").alias("low"))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = _nearest(both).withColumn("low", F.least("a", "low"))
-    return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
