@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.words import mix, slices, utf8, word_starts
+from stationlake.session import cut_lineage
 
 #: Labelled documents to learn from, at most; a fixed choice by hash of their ids.
 LEARN_ROWS = 20_000
@@ -25,6 +26,9 @@ BUCKETS, TERMS = 1 << 20, 1024
 #: Factors of a term, rounds of learning, and the least chi-squared value of a term.
 FACTORS, ROUNDS, EVIDENCE = 8, 150, 20.0
 
+#: Bytes of text that a task cuts into terms at a time; temporary arrays take about thirty times as much.
+TEXT = 1 << 20
+
 #: Bytes at the start of a word that make a term of their own.
 STARTS = (4, 5, 6, 8)
 
@@ -81,17 +85,10 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-raw.clip(-500, 500)))
 
     @classmethod
-    def learn(cls, buckets: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
-        """Choose the terms by chi-squared value, then fit log loss with Adam over all rows at once."""
+    def learn(cls, chosen: np.ndarray, buckets: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
+        """Fit log loss with Adam over all rows at once; ``chosen`` has the buckets to use, in order."""
         n, positive = len(labels), labels.sum()
         bias = float(np.log((positive + 0.5) / (n - positive + 0.5)))
-        seen = np.bincount(buckets, minlength=BUCKETS)
-        hits = np.bincount(buckets, labels[owner], BUCKETS)
-        expected = seen * positive / max(1, n)
-        spread = expected * (1 - positive / max(1, n)) * (1 - seen / max(1, n))
-        value = np.where((seen >= 2) & (spread > 0), (hits - expected) ** 2 / np.maximum(spread, 1e-9), 0)
-        chosen = np.sort(np.argsort(-value, kind="stable")[:TERMS])
-        chosen = chosen[value[chosen] >= EVIDENCE]
         start = np.random.default_rng(7).normal(0, 0.01, (len(chosen), FACTORS))
         model = cls(chosen, np.zeros(len(chosen)), start, bias)
         k, owner = model._known(buckets, owner)
@@ -117,28 +114,80 @@ class FactorizationMachine:
         return model
 
 
+def _lists(buckets: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    """One list of buckets for each of ``n`` texts."""
+    at = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(at), pa.array(buckets.astype(np.int32)))
+
+
 def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch, "text"):
-            buckets, owner = terms(rows.column("text"))
-            at = pa.array(np.searchsorted(owner, np.arange(rows.num_rows + 1)).astype(np.int32))
-            lists = pa.ListArray.from_arrays(at, pa.array(buckets.astype(np.int32)))
-            yield pa.RecordBatch.from_pydict({"label": rows.column("label"), "buckets": lists})
-
-
-def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [(b.column("label").to_numpy().astype(float), b.column("buckets")) for b in batches if b.num_rows]
-    labels = np.concatenate([np.empty(0), *(x for x, _ in rows)])
-    buckets = np.concatenate([np.empty(0, np.int64), *(b.flatten().to_numpy() for _, b in rows)])
-    sizes = np.concatenate([np.empty(0, np.int64), *(b.value_lengths().to_numpy() for _, b in rows)])
-    model = FactorizationMachine.learn(buckets.astype(np.int64), np.repeat(np.arange(len(labels)), sizes), labels)
-    yield pa.RecordBatch.from_pydict(
-        {
-            "bucket": pa.array(np.append(model.buckets, -1), pa.int64()),
-            "weight": pa.array(np.append(model.weights, model.bias)),
-            "factors": pa.array([*model.factors.tolist(), []], pa.list_(pa.float64())),
-        }
+        for rows in slices(batch, "text", TEXT):
+            yield pa.RecordBatch.from_pydict({"label": rows.column("label"), "buckets": _lists(*terms(rows.column("text")), rows.num_rows)})
+
+
+def telling_terms(rows: DataFrame) -> np.ndarray:
+    """The buckets that tell most about the label by their chi-squared value, in order; ``TERMS`` at the most.
+
+    ``rows`` has ``label`` (1 or 0) and each text's different ``buckets``."""
+    n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = positive / max(1, n)
+    expected = F.col("seen") * share
+    spread = expected * (1 - share) * (1 - F.col("seen") / max(1, n))
+    value = F.when(spread > 0, (F.col("hits") - expected) ** 2 / spread)
+    chosen = (
+        rows.select("label", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count("*").alias("seen"), F.sum("label").alias("hits"))
+        .where("seen >= 2")
+        .select("bucket", value.alias("value"))
+        .where(F.col("value") >= EVIDENCE)
+        .orderBy(F.desc("value"), "bucket")
+        .limit(TERMS)
+        .collect()
     )
+    return np.array(sorted(r["bucket"] for r in chosen), np.int64)
+
+
+def _unnested(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of a batch, and the row each belongs to."""
+    lists = batch.column("buckets")
+    return lists.flatten().to_numpy().astype(np.int64), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _only(chosen: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Leave out all buckets but the chosen ones."""
+
+    def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, owner = _unnested(batch)
+            keep = np.isin(buckets, chosen)
+            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "buckets": _lists(buckets[keep], owner[keep], batch.num_rows)})
+
+    return only
+
+
+def _fit(chosen: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fit the machine to all rows; a last row with bucket -1 has the bias."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, buckets, owners, n = [np.empty(0)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+        for batch in batches:
+            own, owner = _unnested(batch)
+            labels.append(batch.column("label").to_numpy().astype(float))
+            buckets.append(own)
+            owners.append(owner + n)
+            n += batch.num_rows
+        model = FactorizationMachine.learn(chosen, *map(np.concatenate, (buckets, owners, labels)))
+        yield pa.RecordBatch.from_pydict(
+            {
+                "bucket": pa.array(np.append(model.buckets, -1), pa.int64()),
+                "weight": pa.array(np.append(model.weights, model.bias)),
+                "factors": pa.array([*model.factors.tolist(), []], pa.list_(pa.float64())),
+            }
+        )
+
+    return fit
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
@@ -158,12 +207,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     """Fit the model to the labelled documents, ``most`` of them at the most.
 
     ``labels`` has ``doc_id`` and the label, 1 or 0; other values are ignored,
-    and of several labels of one document the highest counts."""
+    and of several labels of one document the highest counts. Terms are counted
+    and chosen by all tasks; the one that fits the model gets the chosen ones only."""
+    kind = "label int, buckets array<int>"
+    texts = cut_lineage(labelled_texts(documents, labels, label, most).mapInArrow(_terms_of, kind))
+    chosen = telling_terms(texts)
     rows = (
-        labelled_texts(documents, labels, label, most)
-        .mapInArrow(_terms_of, "label int, buckets array<int>")
+        texts.mapInArrow(_only(chosen), kind)
         .repartition(1)
-        .mapInArrow(_fit, "bucket long, weight double, factors array<double>")
+        .mapInArrow(_fit(chosen), "bucket long, weight double, factors array<double>")
         .collect()
     )
     kept = [r for r in rows if r["bucket"] >= 0]
@@ -185,7 +237,7 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine, score: str
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        parts = [held.value.scores(rows.column("text")) for rows in slices(batch, "text")]
+        parts = [held.value.scores(rows.column("text")) for rows in slices(batch, "text", TEXT)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     return documents.withColumn(score, scored(F.col("text").cast("string")))
