@@ -70,13 +70,15 @@ def read_bronze(spark: SparkSession, root: str, with_markers: bool = False) -> D
     """Bronze rows with their declared schema; key columns keep their text form.
 
     Partition values are typed from the declared schema, never inferred, so a
-    slug ``007`` stays ``"007"``. Marker rows of empty keys are dropped unless
+    slug ``007`` stays ``"007"``. An empty family, which a folder name can't tell
+    from null, reads back as empty text: no key has a null family. Marker rows of empty keys are dropped unless
     ``with_markers``.
     """
     path = bronze_path(root)
     if not exists(spark, path):
         return spark.createDataFrame([], BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
     df = spark.read.schema(BRONZE_SCHEMA).option("basePath", path).parquet(path).select(*BRONZE_COLUMNS)
+    df = df.withColumn("family", F.coalesce("family", F.lit("")))
     return df if with_markers else df.where(F.col("ts").isNotNull())
 
 

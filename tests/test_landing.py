@@ -202,3 +202,14 @@ def test_backfill_extraction_plan_pushes_filters_and_broadcasts_requests(spark,
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sensor_readings" in line][0]
     assert "GreaterThanOrEqual(ts" in scan and "LessThan(ts" in scan and "In(parameter" in scan
     assert "loaded_at" in scan and "ReadSchema" in scan
+
+
+def test_empty_family_reads_back_as_text(spark, scratch):
+    rows = spark.createDataFrame(
+        [(2025, 8, family, "Colina_Alta", dt.datetime(2025, 8, 1), "O3", 1.0) for family in ("", "METEO")],
+        "year int, month int, family string, station_slug string, ts timestamp_ntz, parameter string, value double",
+    )
+    landing.write_bronze(rows, scratch)
+    back = landing.read_bronze(spark, scratch)
+    assert sorted(back.collect()) == sorted(rows.collect())
+    assert back.where("family = ''").count() == 1
