@@ -2,29 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.session import cut_lineage
+
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
+def _passages(lines: Column, words: int) -> Column:
+    """The shortest run of neighbouring lines with so many words from each line on, as their hashes.
+
+    ``lines`` has structs of ``at``, ``line`` and ``words`` in the order of ``at``, up or down."""
+
+    def run(first: Column, k: Column) -> Column:
+        # Each line has a word at least, so no run has more lines than words.
+        size = F.aggregate(
+            F.slice(lines, k + 1, words),
+            F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")),
+            lambda s, x: F.when(
+                (s["words"] < words) & (F.abs(x["at"] - first["at"]) == s["lines"]),
+                F.struct((s["words"] + x["words"]).alias("words"), (s["lines"] + 1).alias("lines")),
+            ).otherwise(s),
+        )
+        return F.transform(F.array(size), lambda s: F.when(s["words"] >= words, F.slice(lines, k + 1, s["lines"])["line"]))[0]
+
+    return F.filter(F.transform(lines, run), lambda x: x.isNotNull())
+
+
 def drop_repeated_lines(
     documents: DataFrame,
     site: str = "source",
     ratio: float = 0.01,
     least_pages: int = 5,
     passage_words: int = 50,
-    passage_pages: int = 10,
+    passage_pages: int = 3,
 ) -> DataFrame:
     """Drop lines that a site repeats over its pages, and long passages copied around.
 
     ``documents`` has ``doc_id``, ``text`` and the page's ``site``. A line goes
     when it stands on ``least_pages`` pages of the site or more and on at least
     the share ``ratio`` of all its pages. Passages spread thinly over many
-    sites never reach such a share, so a line of at least ``passage_words``
-    words goes as well when it stands on ``passage_pages`` pages anywhere. One
-    copy of a dropped line stays, in the document with the smallest ``doc_id``
-    of all that have it, so nothing is lost from the corpus.
+    sites never reach such a share, so neighbouring lines with at least
+    ``passage_words`` words in total go as well when they stand together on
+    ``passage_pages`` pages anywhere; blank lines between them don't count. One
+    copy of a dropped line stays: that of the document with the smallest
+    ``doc_id`` of all that have the line, or the passage. So nothing is lost
+    from the corpus.
 
     All rows and columns stay, with the remaining lines in order in ``text``,
     ``n_chars`` (where there is one) adjusted to it, and the number of lines
@@ -34,14 +58,15 @@ def drop_repeated_lines(
     """
     host = F.coalesce(F.col(site).cast("string"), F.lit("")).alias("host")
     pages = documents.groupBy(host).agg(F.count("*").alias("pages"))
-    lines = (
-        documents.select(host, F.col("doc_id"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-        .where(F.col("line").rlike(r"\S"))
-        .select("host", "doc_id", F.xxhash64("line").alias("line"), (F.regexp_count("line", F.lit(WORDS)) >= passage_words).alias("long"))
+    hashed = F.transform(
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
+        lambda line: F.struct(F.xxhash64(line).alias("line"), F.regexp_count(line, F.lit(WORDS)).alias("words")),
     )
+    texts = cut_lineage(documents.select(F.monotonically_increasing_id().alias("page"), host, "doc_id", hashed.alias("lines")))
     uses = (
-        lines.groupBy("host", "line")
-        .agg(F.count("*").alias("here"), F.min("doc_id").alias("first"), F.max("long").alias("long"))
+        texts.select("host", "doc_id", F.explode(F.array_distinct("lines.line")).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("here"), F.min("doc_id").alias("first"))
     )
     everywhere = (
         uses.groupBy("line")
@@ -51,16 +76,31 @@ def drop_repeated_lines(
     repeated = (
         uses.join(everywhere, "line")
         .join(pages, "host")
-        .where(
-            ((F.col("here") >= least_pages) & (F.col("here") >= ratio * F.col("pages")))
-            | (F.col("long") & (F.col("all") >= passage_pages))
+        .select("host", "line", "keeper", ((F.col("here") >= least_pages) & (F.col("here") >= ratio * F.col("pages"))).alias("on_site"))
+    )
+    found = cut_lineage(
+        texts.select("page", "host", "doc_id", F.posexplode("lines").alias("at", "own"))
+        .select("page", "host", "doc_id", "at", "own.*")
+        .join(repeated, ["host", "line"])
+        .groupBy("page", "doc_id")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("at", "line", "words"))).alias("lines"),
+            F.collect_set(F.when(F.col("on_site") & (F.col("doc_id") != F.col("keeper")), F.col("line"))).alias("on_site"),
         )
-        .select("host", "line", "keeper")
     )
+    # The last lines of a passage may have too few words from there on; runs that end with them are found backwards.
+    backwards = F.transform(_passages(F.reverse("lines"), passage_words), F.reverse)
+    passages = found.select(
+        "doc_id", F.explode(F.array_distinct(F.concat(_passages(F.col("lines"), passage_words), backwards))).alias("lines")
+    ).withColumn("passage", F.xxhash64("lines"))
+    copied = passages.groupBy("passage").agg(F.count("*").alias("all"), F.min("doc_id").alias("keeper")).where(F.col("all") >= passage_pages)
     taken = (
-        lines.join(repeated, ["host", "line"])
+        passages.join(copied.select("passage", "keeper"), "passage")
         .where("doc_id <> keeper")
-        .groupBy(F.col("doc_id").alias("__doc_id"))
+        .select("doc_id", "lines")
+        .unionByName(found.where("doc_id is not null and size(on_site) > 0").select("doc_id", F.col("on_site").alias("lines")))
+        .select(F.col("doc_id").alias("__doc_id"), F.explode("lines").alias("line"))
+        .groupBy("__doc_id")
         .agg(F.collect_set("line").alias("__taken"))
     )
     joined = documents.drop("dropped_lines").join(taken, F.col("doc_id") == F.col("__doc_id"), "left")

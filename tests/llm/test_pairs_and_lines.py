@@ -86,6 +86,16 @@ def test_repeated_lines_go_but_for_one_copy(spark):
     assert out[100].text == f"{menu}\nrare"  # common elsewhere, not on its own site
 
 
+def test_passages_of_several_lines_go_but_for_one_copy(spark, prose):
+    passage = [prose(k, n) for k, n in enumerate((20, 25, 15, 5))]
+    rows = [(k, "\n".join([f"own {k}", *passage[:2], *[""] * (k % 2), *passage[2:], f"end {k}"]), f"site{k}") for k in range(4)]
+    rows += [(10 + k, f"\nown {k}\n".join(passage), f"site{k}") for k in range(4)]  # the lines, but not next to each other
+    rows += [(20 + k, prose(50, 60), f"site{k}") for k in range(2)]  # on two pages only
+    out = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [out[k].text for k in range(4)] == [rows[0][1], "own 1\n\nend 1", "own 2\nend 2", "own 3\n\nend 3"]
+    assert all(out[k].text == text for k, text, _ in rows[4:])
+
+
 def test_leaks_with_other_values(spark):
     # Questions made up for the test.
     item = "One day Anna walked along the river for 12 km while Anna counted all the boats that came past."
