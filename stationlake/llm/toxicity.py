@@ -7,6 +7,8 @@ alone can count beside another one, such as a group's name beside an insult.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,47 +16,77 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.words import mix, slices, utf8, word_starts
+from stationlake.llm.words import mix, run_hashes, slices
 from stationlake.session import cut_lineage
 
 #: Labelled documents to learn from, at most; a fixed choice by hash of their ids.
 LEARN_ROWS = 20_000
 
 #: Buckets that terms are hashed to, and the most that the model looks at.
-BUCKETS, TERMS = 1 << 20, 1024
+BUCKETS, TERMS = 1 << 24, 1024
 
 #: Factors of a term, rounds of learning, and the least chi-squared value of a term.
 FACTORS, ROUNDS, EVIDENCE = 8, 150, 20.0
 
-#: Bytes of text that a task cuts into terms at a time; temporary arrays take about thirty times as much.
+#: Bytes of text that a task cuts into terms at a time; temporary arrays take about a hundred times as much.
 TEXT = 1 << 20
 
-#: Bytes at the start of a word that make a term of their own.
+#: Letters at the start of a word that make a term of their own.
 STARTS = (4, 5, 6, 8)
 
+#: Letters in a row that make a term in scripts that leave no blanks between words, and those scripts' ranges.
+GRAMS = (1, 2, 3)
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+
+
+@functools.cache
+def _kinds() -> np.ndarray:
+    """Kind of each character: 0 for a sign or blank, 1 for a letter, digit or accent, 2 for one of an unspaced script."""
+    kinds = np.array([unicodedata.category(chr(k))[0] in "LMN" for k in range(0x110000)], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
+def _values(letters: np.ndarray) -> np.ndarray:
+    return mix(letters.astype(np.uint64)) * (letters > 0)
+
 
 def terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Different buckets of each text's terms, and the text each belongs to.
 
-    ``wanted`` has a true value for each bucket to look for; without it all are."""
-    data, at = utf8(texts)
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
-    lower[list(b" \t\n\v\f\r.,;:!?\"'()*&%$#")] = 0
-    starts = word_starts(data, at)
-    owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, at)))
-    padded = np.concatenate([lower[data], np.zeros(8, np.uint8)])
-    inside = np.ones(len(starts), bool)
-    code = np.zeros(len(starts), np.uint64)
+    Terms are the words, which end at every blank or sign, and their starts; in
+    scripts without blanks all short runs of letters. ``wanted`` has a true
+    value for each bucket to look for; without it all are."""
+    values = [x.lower() if x else "" for x in texts.to_pylist()]
+    data = np.frombuffer("\n".join([*values, ""]).encode("utf-32-le", "replace"), np.uint32)
+    at = np.cumsum([0, *(len(x) + 1 for x in values)])
+    kinds = _kinds()[data]
     found = []
-    for k in range(max(STARTS)):
-        byte = padded[starts + k]
-        inside &= byte > 0
-        code |= np.where(inside, byte, 0).astype(np.uint64) << np.uint64(8 * k)
-        if k + 1 in STARTS:
-            bucket = (mix(code + np.uint64(k)) & np.uint64(BUCKETS - 1)).astype(np.int64)
-            own = slice(None) if wanted is None else wanted[bucket]
-            found.append(owner[own] * BUCKETS + bucket[own])
+
+    def add(hashes: np.ndarray, places: np.ndarray) -> None:
+        bucket = (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
+        if wanted is not None:
+            own = wanted[bucket]
+            bucket, places = bucket[own], places[own]
+        found.append((np.searchsorted(at, places, side="right") - 1) * BUCKETS + bucket)
+
+    for kind, lengths in ((1, STARTS), (2, GRAMS)):
+        letters = np.where(kinds == kind, data, 0)
+        begins = letters > 0
+        if kind == 1:
+            begins[1:] &= letters[:-1] == 0
+        places = np.flatnonzero(begins)
+        if kind == 1:
+            add(run_hashes(letters, places, _values), places)
+        code = np.zeros(len(places), np.uint64)
+        for k in range(max(lengths)):
+            # Every text ends with a line feed, so only runs that are over already could pass the end.
+            letter = letters[np.minimum(places + k, len(letters) - 1)]
+            places, code, letter = places[letter > 0], code[letter > 0], letter[letter > 0]
+            code = mix(code + letter + np.uint64(k << 32))
+            if k + 1 in lengths:
+                add(code, places)
     pairs = np.unique(np.concatenate(found))
     return pairs % BUCKETS, pairs // BUCKETS
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from stationlake.llm.language_id import identify_languages, learn_languages
 from stationlake.llm.quality import learn_quality, score_quality, word_vectors
-from stationlake.llm.toxicity import learn_toxicity, score_toxicity
+from stationlake.llm.toxicity import learn_toxicity, score_toxicity, terms
 from stationlake.llm.url_rules import Wildcards, filter_urls
 from stationlake.llm.word_model import CLASSES, RisingSequence, WordTrie, score_texts
 from stationlake.llm.words import word_hashes
@@ -103,6 +103,20 @@ def test_pairs_of_terms_and_labels(spark, odd_documents, no_documents, prose):
     assert score_toxicity(odd_documents, empty, "score").count() == 10
 
 
+def test_terms_begin_after_signs_and_in_unspaced_scripts():
+    def found(text):
+        return set(terms(pa.array([text]))[0].tolist())
+
+    # Insults in texts made up for the test.
+    for text in ("l'idiot", "(idiot)", "stop,idiot", "\u00abIdiot\u00bb", "\u201cidiot\u201d", "\u50bb\u74dcidiot"):
+        assert found("idiot") <= found(text), text
+    assert found("\u0438\u0434\u0438\u043e\u0442") - found("\u0438\u0434\u0438\u043e\u043c\u0430")  # Russian 'idiot' and 'idiom'
+    assert found("incompetents") - found("incompetence")
+    assert found("\u50bb\u74dc") <= found("\u4f60\u662f\u50bb\u74dc\u5417")
+    buckets, owner = terms(pa.array([None, "a", "", "b a"]))
+    assert owner.tolist() == [1, 3, 3] and buckets[0] in buckets[1:]
+
+
 def test_quality(spark, odd_documents, no_documents, prose):
     rows = [(k, prose(k, 60) if k % 2 else " ".join([prose(k, 1)] * 60), k % 2) for k in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
