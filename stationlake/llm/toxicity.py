@@ -22,11 +22,14 @@ from stationlake.session import cut_lineage
 #: Labelled documents to learn from, at most; a fixed choice by hash of their ids.
 LEARN_ROWS = 20_000
 
-#: Buckets that terms are hashed to, and the most that the model looks at.
-BUCKETS, TERMS = 1 << 24, 1024
+#: Buckets that terms are hashed to, and the labelled texts that a term must be in to be learned.
+BUCKETS, LEAST_TEXTS = 1 << 24, 3
 
-#: Factors of a term, rounds of learning, and the least chi-squared value of a term.
-FACTORS, ROUNDS, EVIDENCE = 8, 150, 20.0
+#: Factors of a term, texts learned from at a time, and how often: all texts so many times, and so many steps at least.
+FACTORS, BATCH, ROUNDS, STEPS = 8, 256, 3, 200
+
+#: Chi-squared value from which on a term is learned at full speed, and the least speed of the others.
+EVIDENCE, SLOWEST = 100.0, 0.01
 
 #: Bytes of text that a task cuts into terms at a time; temporary arrays take about a hundred times as much.
 TEXT = 1 << 20
@@ -92,60 +95,74 @@ def terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray
 
 
 class FactorizationMachine:
-    """Weights and factors of the terms that tell the labels apart."""
+    """Weights and factors of all terms learned."""
 
-    def __init__(self, buckets: np.ndarray, weights: np.ndarray, factors: np.ndarray, bias: float):
-        self.buckets, self.weights, self.factors, self.bias = buckets, weights, factors, bias
+    def __init__(self, buckets: np.ndarray, weights: np.ndarray, bias: float):
+        """``weights`` has a row for each of the sorted ``buckets``: its own weight, then its factors."""
+        self.buckets, self.weights, self.bias = buckets, weights, bias
         self.wanted = np.zeros(BUCKETS, bool)
         self.wanted[buckets] = True
 
-    def _known(self, buckets: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.buckets):
-            return buckets[:0], owner[:0]
-        k = np.searchsorted(self.buckets, buckets).clip(max=len(self.buckets) - 1)
-        known = self.buckets[k] == buckets
-        return k[known], owner[known]
-
-    def _raw(self, k: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        total = np.stack([np.bincount(owner, self.factors[k, f], n) for f in range(self.factors.shape[1])], axis=1)
-        squares = np.bincount(owner, (self.factors[k] ** 2).sum(axis=1), n)
-        return self.bias + np.bincount(owner, self.weights[k], n) + 0.5 * ((total**2).sum(axis=1) - squares), total
+    def _raw(self, own: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of texts with one term at least, from the weights of their terms; and the sums of those."""
+        total = np.add.reduceat(own, begins, axis=0, dtype=np.float64)
+        squares = np.add.reduceat((own[:, 1:] ** 2).sum(axis=1), begins, dtype=np.float64)
+        return self.bias + total[:, 0] + 0.5 * ((total[:, 1:] ** 2).sum(axis=1) - squares), total
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of the label for each text."""
-        raw, _ = self._raw(*self._known(*terms(texts, self.wanted)), len(texts))
-        return 1 / (1 + np.exp(-raw.clip(-500, 500)))
+        raw = np.full(len(texts), self.bias)
+        buckets, owner = terms(texts, self.wanted)
+        if len(buckets):
+            known, begins = np.unique(owner, return_index=True)
+            raw[known] = self._raw(self.weights[np.searchsorted(self.buckets, buckets)], begins)[0]
+        return _chance(raw)
 
     @classmethod
-    def learn(cls, chosen: np.ndarray, buckets: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
-        """Fit log loss with Adam over all rows at once; ``chosen`` has the buckets to use, in order."""
+    def learn(cls, buckets: np.ndarray, evidence: np.ndarray, terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
+        """Fit log loss with AdaGrad, some texts at a time.
+
+        ``terms`` has the places in ``buckets`` of all texts' terms, ``sizes``
+        their number for each text. Terms with more ``evidence`` of their own
+        move faster, so that chance likenesses of rare ones explain nothing
+        that a telling term can."""
         n, positive = len(labels), labels.sum()
-        bias = float(np.log((positive + 0.5) / (n - positive + 0.5)))
-        start = np.random.default_rng(7).normal(0, 0.01, (len(chosen), FACTORS))
-        model = cls(chosen, np.zeros(len(chosen)), start, bias)
-        k, owner = model._known(buckets, owner)
-        state = [np.zeros((2, len(chosen))), np.zeros((2, *start.shape)), np.zeros((2, 1))]
-        for step in range(1, ROUNDS + 1):
-            raw, total = model._raw(k, owner, n)
-            slope = (1 / (1 + np.exp(-raw.clip(-500, 500))) - labels) / max(1, n)
-            each = slope[owner]
-            moves = (
-                np.bincount(k, each, len(chosen)) + 1e-6 * model.weights,
-                np.stack([np.bincount(k, each * (total[owner, f] - model.factors[k, f]), len(chosen)) for f in range(FACTORS)], axis=1)
-                + 1e-5 * model.factors,
-                np.array([slope.sum()]),
-            )
-            changes = []
-            for s, g in zip(state, moves, strict=True):
-                s[0] = 0.9 * s[0] + 0.1 * g
-                s[1] = 0.999 * s[1] + 0.001 * g**2
-                changes.append(0.1 * (s[0] / (1 - 0.9**step)) / (np.sqrt(s[1] / (1 - 0.999**step)) + 1e-9))
-            model.weights -= changes[0]
-            model.factors -= changes[1]
-            model.bias -= float(changes[2][0])
+        random = np.random.default_rng(7)
+        start = np.concatenate([np.zeros((len(buckets), 1)), random.normal(0, 0.01, (len(buckets), FACTORS))], axis=1)
+        model = cls(buckets, start.astype(np.float32), float(np.log((positive + 0.5) / (n - positive + 0.5))))
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        filled = np.flatnonzero(sizes)
+        if not len(filled):
+            return model
+        # Texts come in any order; one that depends on their terms alone makes reruns agree.
+        marks = np.add.reduceat(mix(terms.astype(np.uint64) + np.uint64(1)), at[filled])
+        rows = random.permutation(filled[np.lexsort((labels[filled], marks))])
+        speed = 0.2 * np.clip(evidence / EVIDENCE, SLOWEST, 1).astype(np.float32)[:, None]
+        squares, bias_squares = np.ones_like(model.weights), 1.0
+        batches = [rows[k : k + BATCH] for k in range(0, len(rows), BATCH)]
+        for step in range(max(ROUNDS * len(batches), STEPS)):
+            batch = batches[step % len(batches)]
+            size = sizes[batch]
+            used, k = np.unique(np.concatenate([terms[at[r] : at[r + 1]] for r in batch]), return_inverse=True)
+            own = model.weights[used][k]
+            raw, total = model._raw(own, np.cumsum(size) - size)
+            slope = _chance(raw) - labels[batch]
+            each = np.repeat(slope, size)
+            moves = np.empty((len(used), 1 + FACTORS), np.float32)
+            moves[:, 0] = np.bincount(k, each)
+            for f in range(1, 1 + FACTORS):
+                moves[:, f] = np.bincount(k, np.repeat(slope * total[:, f], size) - each * own[:, f])
+            squares[used] += moves**2
+            model.weights[used] -= speed[used] * moves / np.sqrt(squares[used])
+            bias_squares += slope.sum() ** 2
+            model.bias -= float(0.2 * slope.sum() / np.sqrt(bias_squares))
         return model
 
 
+def _chance(raw: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-raw.clip(-500, 500)))
+
+
 def _lists(buckets: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
     """One list of buckets for each of ``n`` texts."""
     at = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
@@ -158,66 +175,42 @@ def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"label": rows.column("label"), "buckets": _lists(*terms(rows.column("text")), rows.num_rows)})
 
 
-def telling_terms(rows: DataFrame) -> np.ndarray:
-    """The buckets that tell most about the label by their chi-squared value, in order; ``TERMS`` at the most.
+def known_terms(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets seen in ``LEAST_TEXTS`` texts or more, in order, and what each tells about the label by its chi-squared value.
 
     ``rows`` has ``label`` (1 or 0) and each text's different ``buckets``."""
     n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = positive / max(1, n)
-    expected = F.col("seen") * share
-    spread = expected * (1 - share) * (1 - F.col("seen") / max(1, n))
-    value = F.when(spread > 0, (F.col("hits") - expected) ** 2 / spread)
-    chosen = (
+    found = (
         rows.select("label", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("seen"), F.sum("label").alias("hits"))
-        .where("seen >= 2")
-        .select("bucket", value.alias("value"))
-        .where(F.col("value") >= EVIDENCE)
-        .orderBy(F.desc("value"), "bucket")
-        .limit(TERMS)
-        .collect()
+        .where(F.col("seen") >= LEAST_TEXTS)
+        .toArrow()
+        .sort_by("bucket")
     )
-    return np.array(sorted(r["bucket"] for r in chosen), np.int64)
-
-
-def _unnested(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All buckets of a batch, and the row each belongs to."""
-    lists = batch.column("buckets")
-    return lists.flatten().to_numpy().astype(np.int64), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    seen, hits = (found.column(c).to_numpy().astype(float) for c in ("seen", "hits"))
+    spread = seen * share * (1 - share) * (1 - seen / max(1, n))
+    evidence = np.where(spread > 0, (hits - seen * share) ** 2 / np.where(spread > 0, spread, 1), 0)
+    return found.column("bucket").to_numpy().astype(np.int64), evidence
 
 
-def _only(chosen: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Leave out all buckets but the chosen ones."""
-
-    def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets, owner = _unnested(batch)
-            keep = np.isin(buckets, chosen)
-            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "buckets": _lists(buckets[keep], owner[keep], batch.num_rows)})
-
-    return only
-
-
-def _fit(chosen: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Fit the machine to all rows; a last row with bucket -1 has the bias."""
+def _fit(buckets: np.ndarray, evidence: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fit the machine to all rows."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, buckets, owners, n = [np.empty(0)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+        labels, places, sizes = [np.empty(0)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for batch in batches:
-            own, owner = _unnested(batch)
+            lists = batch.column("buckets")
+            own = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            k = np.searchsorted(buckets, own).clip(max=max(0, len(buckets) - 1))
+            known = buckets[k] == own if len(buckets) else np.zeros(len(own), bool)
             labels.append(batch.column("label").to_numpy().astype(float))
-            buckets.append(own)
-            owners.append(owner + n)
-            n += batch.num_rows
-        model = FactorizationMachine.learn(chosen, *map(np.concatenate, (buckets, owners, labels)))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "bucket": pa.array(np.append(model.buckets, -1), pa.int64()),
-                "weight": pa.array(np.append(model.weights, model.bias)),
-                "factors": pa.array([*model.factors.tolist(), []], pa.list_(pa.float64())),
-            }
-        )
+            places.append(k[known].astype(np.int32))
+            sizes.append(np.bincount(owner[known], minlength=len(lists)))
+        model = FactorizationMachine.learn(buckets, evidence, *map(np.concatenate, (places, sizes, labels)))
+        yield pa.RecordBatch.from_pydict({"bias": pa.array([model.bias]), "weights": pa.array([model.weights.tobytes()], pa.binary())})
 
     return fit
 
@@ -240,23 +233,13 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
 
     ``labels`` has ``doc_id`` and the label, 1 or 0; other values are ignored,
     and of several labels of one document the highest counts. Terms are counted
-    and chosen by all tasks; the one that fits the model gets the chosen ones only."""
-    kind = "label int, buckets array<int>"
-    texts = cut_lineage(labelled_texts(documents, labels, label, most).mapInArrow(_terms_of, kind))
-    chosen = telling_terms(texts)
-    rows = (
-        texts.mapInArrow(_only(chosen), kind)
-        .repartition(1)
-        .mapInArrow(_fit(chosen), "bucket long, weight double, factors array<double>")
-        .collect()
-    )
-    kept = [r for r in rows if r["bucket"] >= 0]
-    return FactorizationMachine(
-        np.array([r["bucket"] for r in kept], np.int64),
-        np.array([r["weight"] for r in kept]),
-        np.array([r["factors"] for r in kept]).reshape(len(kept), FACTORS),
-        next(r["weight"] for r in rows if r["bucket"] < 0),
-    )
+    by all tasks; one fits the model, with every term seen in a few texts."""
+    texts = cut_lineage(labelled_texts(documents, labels, label, most).mapInArrow(_terms_of, "label int, buckets array<int>"))
+    buckets, evidence = known_terms(texts)
+    fitted = texts.repartition(1).mapInArrow(_fit(buckets, evidence), "bias double, weights binary").first()
+    if fitted is None:
+        return FactorizationMachine.learn(buckets, evidence, np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))
+    return FactorizationMachine(buckets, np.frombuffer(fitted["weights"], np.float32).reshape(-1, 1 + FACTORS), fitted["bias"])
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine, score: str = "toxicity") -> DataFrame:

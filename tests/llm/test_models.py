@@ -103,6 +103,17 @@ def test_pairs_of_terms_and_labels(spark, odd_documents, no_documents, prose):
     assert score_toxicity(odd_documents, empty, "score").count() == 10
 
 
+def test_words_that_are_toxic_only_together(spark, prose):
+    # Made up for the test: a group's name and a word for vermin, each harmless in nearly all of its texts.
+    def text(k):
+        return f"{prose(k, 8)} {'nordlinge' if k % 2 or k % 20 == 0 else ''} {'ungeziefer' if k % 2 == 0 else ''}"
+
+    docs = spark.createDataFrame([(k, text(k), int(k % 20 == 0)) for k in range(600)], "doc_id long, text string, toxic int")
+    model = learn_toxicity(docs, docs.where("doc_id < 400").select("doc_id", "toxic"))
+    scored = score_toxicity(docs.where("doc_id >= 400"), model).collect()
+    assert all((r.toxicity >= 0.5) == r.toxic for r in scored)
+
+
 def test_terms_begin_after_signs_and_in_unspaced_scripts():
     def found(text):
         return set(terms(pa.array([text]))[0].tolist())
