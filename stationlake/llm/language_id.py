@@ -28,8 +28,8 @@ DISCOUNT = 0.75
 #: Letter groups kept in all models together, at most; the rarest go first.
 MOST_GROUPS = 2_000_000
 
-#: Learned documents whose bits per letter set the rejection limits, about, and the share of them accepted.
-CALIBRATION_ROWS, ACCEPTED = 5_000, 0.995
+#: Share of a language's different learned texts that its rejection limit accepts.
+ACCEPTED = 0.995
 
 #: Different letter groups a task gathers before it sends them on.
 HELD_GROUPS = 2_000_000
@@ -202,14 +202,13 @@ def learn_languages(documents: DataFrame) -> LetterModels:
     number = {x: k for k, x in enumerate(langs)}
     lang = np.array([number[x] for x in table.column("lang").to_pylist()], np.int64)
     models = LetterModels(langs, lang, table.column("letters").to_numpy().view(np.uint64), table.column("n").to_numpy())
-    share = min(1.0, CALIBRATION_ROWS / max(1, known.count()))
-    _calibrate(models, known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    _calibrate(models, known.where(F.col("lang").isin(langs)))
     return models
 
 
-def _calibrate(models: LetterModels, sample: DataFrame) -> None:
-    """Reject what needs more bits per letter than nearly all learned texts of its language."""
-    held = sample.sparkSession.sparkContext.broadcast(models)
+def _calibrate(models: LetterModels, learned: DataFrame) -> None:
+    """Reject what needs more bits per letter than nearly all learned texts of its language; copies count once."""
+    held = learned.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,11 +216,12 @@ def _calibrate(models: LetterModels, sample: DataFrame) -> None:
                 bits, letters = held.value.bits(rows.column("text"))
                 own = np.array([held.value.langs.index(x) for x in rows.column("lang").to_pylist()], np.int64)
                 yield pa.RecordBatch.from_pydict(
-                    {"lang": pa.array(own), "bits": pa.array(bits[np.arange(len(own)), own]), "letters": pa.array(letters)}
+                    {"lang": pa.array(own), "id": rows.column("id"), "bits": pa.array(bits[np.arange(len(own)), own]), "letters": pa.array(letters)}
                 )
 
-    found = sample.mapInArrow(measure, "lang long, bits double, letters long").where("letters > 0")
-    for lang, limit in found.groupBy("lang").agg(F.percentile_approx("bits", ACCEPTED)).collect():
+    found = learned.withColumn("id", F.xxhash64("text")).mapInArrow(measure, "lang long, id long, bits double, letters long").where("letters > 0")
+    texts = found.groupBy("lang", "id").agg(F.max("bits").alias("bits"))
+    for lang, limit in texts.groupBy("lang").agg(F.percentile_approx("bits", ACCEPTED)).collect():
         models.limits[lang] = limit
 
 

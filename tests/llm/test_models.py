@@ -91,6 +91,15 @@ def test_languages(spark, odd_documents, no_documents, prose):
     assert identify_languages(odd_documents, learn_languages(no_documents)).first().lang_pred == "und"
 
 
+def test_copies_do_not_set_the_rejection_limit(spark):
+    # Made up for the test: one text of random letters, five times among 400 plain ones, and a language without letters.
+    noise = "".join(random.Random(1).choices("abcd", k=300))
+    rows = [("hallo " * k, "de") for k in range(1, 401)] + [(noise, "de")] * 5 + [("123", "zz")]
+    models = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert models.langs == ["de"]
+    assert models.judge(pa.array([noise, "hallo hallo"]))[2].tolist() == [True, False]
+
+
 def test_pairs_of_terms_and_labels(spark, odd_documents, no_documents, prose):
     # Made up for the test: 'grobian' marks the toxic texts.
     rows = [(k, f"{prose(k, 40)} {'grobian' if k % 4 == 0 else 'freund'}", int(k % 4 == 0)) for k in range(400)]
