@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.joins import broadcast_if_small
-from stationlake.session import cut_lineage
+from stationlake.session import checkpoint_dir, cut_lineage
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the session's checkpoint folder and read it back.
+
+    Spark then knows its size from its files. A checkpoint keeps the size that was
+    estimated from its inputs', which multiply with every join until, in a loop,
+    the numbers take longer to multiply than the data to read."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -40,12 +53,10 @@ def components(edges: DataFrame) -> DataFrame:
 
     Large stars and small stars take turns until nothing changes, each turn
     with sums by key and joins only, so a node with very many edges is combined
-    before the shuffle and no task holds a component. Each turn is cut off
-    with a checkpoint in the session's checkpoint folder.
+    before the shuffle and no task holds a component. Each turn's edges are
+    written to the session's checkpoint folder.
     """
-    edges = cut_lineage(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         seen = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
@@ -54,4 +65,4 @@ def components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
         state = seen
-        edges = cut_lineage(_small_star(_large_star(edges)).distinct())
+        edges = stored(_small_star(_large_star(edges)).distinct())

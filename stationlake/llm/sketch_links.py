@@ -5,9 +5,9 @@ its own. Inverted lists tell which texts retain a hash. Alike texts share
 most of their sketches, so each text needs to stand only in the lists of its
 rarest shared hashes. In a list, every text meets the list's first and last one;
 who belongs together is mostly settled then. Only lists that still span several
-groups go on, and there only texts outside the largest group are compared with
-the others. A pair's union sketch estimates its similarity, and the whole sets
-decide. Pairs of a list are never written out.
+groups go on, and their texts are compared block by block. Sketches estimate
+how alike two texts are, and the whole sets decide. Pairs of a list are never
+written out.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from stationlake.llm.components import components
 from stationlake.llm.ngram_join import _contents
 from stationlake.llm.words import shingle_hashes, slices, word_hashes
 from stationlake.operators.joins import broadcast_if_small
+from stationlake.operators.ranks import with_rank
 from stationlake.session import cut_lineage
 
 #: Hashes in a sketch.
@@ -31,7 +32,10 @@ SKETCH = 64
 #: An estimate may fall short of the similarity asked for by so much: 5.6 standard deviations at 0.85, about 1 pair in 10 million.
 SLACK = 0.25
 
-#: Texts of a list that are compared with as many others in one task.
+#: Hashes whose bits are compared at a time.
+BITS = 1 << 15
+
+#: Texts in a block; one task compares two blocks.
 BLOCK = 256
 
 _SIGN = np.uint64(1 << 63)
@@ -107,24 +111,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return likely.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _in_common(texts: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
+    """Hashes that each two texts have in common; entry k says that text ``texts[k]`` has ``hashes[k]``.
+
+    Each text is a row of bits, one for each hash that another text has too."""
+    total = np.zeros((n_texts, n_texts), np.int64)
+    if not len(hashes):
+        return total
+    order = np.argsort(hashes, kind="stable")
+    texts, hashes = texts[order], hashes[order]
+    same = hashes[1:] == hashes[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    texts, column = texts[shared], np.unique(hashes[shared], return_inverse=True)[1]
+    for begin in range(0, int(column.max(initial=-1)) + 1, BITS):
+        own = slice(*np.searchsorted(column, [begin, begin + BITS]))
+        has = np.zeros((n_texts, min(BITS, -(-(column[-1] + 1 - begin) // 64) * 64)), bool)
+        has[texts[own], column[own] - begin] = True
+        bits = np.packbits(has, axis=1).view(np.uint64)
+        for k in np.flatnonzero(bits.any(axis=1)):
+            total[k, k:] += np.bitwise_count(bits[k:] & bits[k]).sum(axis=1, dtype=np.int64)
+    return np.maximum(total, total.T)
+
+
 def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Links between a table's outer texts and all of it, as few as join the same groups."""
-    least = percent / 100 - SLACK
+    """Links between different groups of one table, as few as join the same groups.
+
+    Only texts whose sketches have enough in common with another group's go on to the exact count."""
 
     def compare(table: pa.Table) -> pa.Table:
-        content, root, outer = (table.column(c).to_numpy() for c in ("content", "root", "outer"))
+        content, root = table.column("content").to_numpy(), table.column("root").to_numpy()
         lists = table.column("shingles").combine_chunks()
-        ends, hashes = lists.offsets.to_numpy(), lists.values.to_numpy()
-        sets = [hashes[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-        size = np.diff(ends)
-        _, column = np.unique(np.concatenate([s[:SKETCH] for s in sets]), return_inverse=True)
-        has = np.zeros((len(sets), column.max() + 1), np.float32)
-        has[np.repeat(np.arange(len(sets)), np.minimum(size, SKETCH)), column] = 1
-        rows = np.flatnonzero(outer)
-        both = has[rows] @ has.T
-        enough = both >= least * np.minimum(np.maximum(size[rows, None], size[None, :]), SKETCH)
-        enough &= 100 * np.minimum(size[rows, None], size[None, :]) >= percent * np.maximum(size[rows, None], size[None, :])
-        first, second = np.nonzero(enough & (root[rows, None] != root[None, :]))
+        size, hashes = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(size)), size)
+        retained = np.arange(len(hashes)) - np.repeat(np.cumsum(size) - size, size) < SKETCH
+        low, high = np.minimum(size[:, None], size), np.maximum(size[:, None], size)
+        likely = (100 * low >= percent * high) & (root[:, None] != root)
+        likely &= _in_common(owner[retained], hashes[retained], len(size)) >= (percent / 100 - SLACK) * np.minimum(high, SKETCH)
+        met = likely.any(axis=1)[owner]
+        common = _in_common(owner[met], hashes[met], len(size))
+        first, second = np.nonzero(np.triu(likely & (100 * common >= percent * (size[:, None] + size - common))))
         group = {r: r for r in root.tolist()}
 
         def find(r: int) -> int:
@@ -133,16 +158,9 @@ def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
             return r
 
         links = []
-        for k in np.argsort(-both[first, second], kind="stable"):
-            i, j = rows[first[k]], second[k]
+        for i, j in zip(first.tolist(), second.tolist(), strict=True):
             a, b = find(int(root[i])), find(int(root[j]))
-            if a == b:
-                continue
-            low = np.union1d(sets[i][:SKETCH], sets[j][:SKETCH])[:SKETCH]
-            if both[first[k], second[k]] < least * len(low):
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (size[i] + size[j] - common):
+            if a != b:
                 group[a] = b
                 links.append((content[i], content[j]))
         found = np.array(links, np.int64).reshape(-1, 2)
@@ -154,25 +172,23 @@ def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _across_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between groups that still share a list.
 
-    Each list's largest group is settled within itself, so only the texts outside
-    it (outer ones) are compared with all others, a block of each at a time."""
+    Texts are sorted by what they share and cut into blocks; two blocks are
+    compared where a list has texts of both. Each list's largest group is settled
+    within itself, so one of the two has a text outside it."""
     grouped = cut_lineage(lists.join(groups, "content", "left").withColumn("root", F.coalesce("root", "content")))
     sizes = grouped.groupBy("hash", "root").agg(F.count("*").alias("n"))
-    open_ = (
-        sizes.groupBy("hash")
-        .agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .select("hash", F.col("most.root").alias("inner"), F.ceil(F.col("n") / BLOCK).alias("rows"), F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("columns"))
-    )
-    members = grouped.join(broadcast_if_small(cut_lineage(open_)), "hash")
-    spread = F.abs(F.xxhash64("content") % (1 << 40))
-    every = members.select(
-        "hash", "content", "root", (spread % F.col("rows")).alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("j"), F.lit(False).alias("outer")
-    )
-    outer = members.where("root <> inner").select(
-        "hash", "content", "root", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("i"), (spread % F.col("columns")).alias("j"), F.lit(True).alias("outer")
-    )
-    return every.unionByName(outer).join(sets, "content").groupBy("hash", "i", "j").applyInArrow(_compare(percent), "a long, b long")
+    open_ = sizes.groupBy("hash").agg(F.max_by("root", F.struct("n", "root")).alias("inner"), F.count("*").alias("groups")).where("groups > 1")
+    members = cut_lineage(grouped.join(broadcast_if_small(cut_lineage(open_.select("hash", "inner"))), "hash"))
+    near = components(members.select(F.col("root").alias("a"), F.col("inner").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("bundle"))
+    texts = members.groupBy("content", "root").agg(F.min("hash").alias("hash")).join(near, "root")
+    ranked = with_rank(texts, [F.col(c) for c in ("bundle", "root", "hash", "content")], "rank")
+    blocks = cut_lineage(ranked.select("content", "root", F.floor(F.col("rank") / BLOCK).alias("block")))
+    placed = members.join(blocks.select("content", "block"), "content").groupBy("hash", "block").agg(F.max(F.col("root") != F.col("inner")).alias("outer"))
+    placed = cut_lineage(placed)
+    pairs = placed.where("outer").select("hash", F.col("block").alias("one")).join(placed.select("hash", F.col("block").alias("other")), "hash")
+    pairs = cut_lineage(pairs.select(F.least("one", "other").alias("i"), F.greatest("one", "other").alias("j")).distinct())
+    sides = pairs.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
+    return blocks.join(sides, "block").join(sets, "content").groupBy("i", "j").applyInArrow(_compare(percent), "a long, b long")
 
 
 def link_by_sketches(documents: DataFrame, width: int = 3, percent: int = 85) -> DataFrame:
