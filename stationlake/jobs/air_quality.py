@@ -49,14 +49,21 @@ hourly AS (
 PUBLISH_HOURLY_MEANS_SQL = f"WITH {HOURLY_CTE} SELECT * FROM hourly"
 
 
-def publish_hourly_means_into(spark: SparkSession, root: str, target: str) -> DataFrame:
+def publish_hourly_means_into(
+    spark: SparkSession, root: str, target: str, loaded_before: dt.datetime | None = None
+) -> DataFrame:
     """Write the hourly means as a new edition of the table ``target`` and read it back.
 
+    With ``loaded_before`` the edition sees only what had arrived by then.
+
     Editions are folders ``edition=<UTC time>-<random>``, split by year. Earlier
     ones stay, so jobs that still read them aren't disturbed; see
     :func:`published_hourly_means`.
     """
-    hourly = aq.hourly_means(rd.latest_readings(_in_schedule(_raw(Tables(spark, root), aq.AVERAGED))))
+    raw = _in_schedule(_raw(Tables(spark, root), aq.AVERAGED))
+    if loaded_before:
+        raw = raw.where(F.col("loaded_at") < periods.wall_clock(loaded_before))
+    hourly = aq.hourly_means(rd.latest_readings(raw))
     edition = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{target.rstrip('/')}/edition={edition}"
     hourly.withColumn("year", F.year("hour_start")).repartition("year", "station").write.partitionBy("year").parquet(path)

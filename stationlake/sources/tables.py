@@ -28,6 +28,15 @@ PARAMETER_CODES = T.StructType(
     ]
 )
 
+PARAMETER_UNITS = T.StructType(
+    [
+        T.StructField("parameter", T.StringType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("min_value", T.DoubleType()),
+        T.StructField("max_value", T.DoubleType()),
+    ]
+)
+
 SENSOR_READINGS = T.StructType(
     [
         T.StructField("station", T.StringType()),
@@ -86,6 +95,7 @@ RUN_HISTORY = T.StructType(
 SCHEMAS = {
     "station_catalog": STATION_CATALOG,
     "parameter_codes": PARAMETER_CODES,
+    "parameter_units": PARAMETER_UNITS,
     "sensor_readings": SENSOR_READINGS,
     "scrape_requests": SCRAPE_REQUESTS,
     "downloads": DOWNLOADS,
