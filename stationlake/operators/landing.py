@@ -4,8 +4,7 @@ Layout under a landing root:
 
 - ``bronze/``: rows partitioned by ``year, month, family, station_slug``. A run
   replaces exactly the partitions of the keys it lands (dynamic partition
-  overwrite). A key that had rows and lost them in a rerun holds one marker row
-  with null ``ts`` instead; readers drop markers.
+  overwrite). A key that had rows and lost them in a rerun holds an empty file.
 - ``manifest/``: one row per landed key (``n_rows`` included, 0 too),
   partitioned by ``year, month``. It is written after the data, and rows of keys
   landed again have a null ``n_rows`` meanwhile, so a stop leaves keys pending.
@@ -16,18 +15,17 @@ Layout under a landing root:
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.functions.naming import KEY_COLUMNS
 from stationlake.session import cut_lineage
-from stationlake.sources.landed import open_store
+from stationlake.sources.landed import open_store, store_object
 from stationlake.sources.storage import exists
 
 BRONZE_SCHEMA = T.StructType(
@@ -66,20 +64,18 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/manifest"
 
 
-def read_bronze(spark: SparkSession, root: str, with_markers: bool = False) -> DataFrame:
+def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows with their declared schema; key columns keep their text form.
 
     Partition values are typed from the declared schema, never inferred, so a
     slug ``007`` stays ``"007"``. An empty family, which a folder name can't tell
-    from null, reads back as empty text: no key has a null family. Marker rows of empty keys are dropped unless
-    ``with_markers``.
+    from null, reads back as empty text: no key has a null family.
     """
     path = bronze_path(root)
     if not exists(spark, path):
         return spark.createDataFrame([], BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
     df = spark.read.schema(BRONZE_SCHEMA).option("basePath", path).parquet(path).select(*BRONZE_COLUMNS)
-    df = df.withColumn("family", F.coalesce("family", F.lit("")))
-    return df if with_markers else df.where(F.col("ts").isNotNull())
+    return df.withColumn("family", F.coalesce("family", F.lit("")))
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +86,7 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     return rows.where(F.col("n_rows").isNotNull())
 
 
-def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -108,7 +104,7 @@ def write_bronze(rows: DataFrame, root: str) -> None:
     key), and a key with very many rows is split across tasks by time.
     """
     clustered = rows.select(*BRONZE_COLUMNS).repartitionByRange(*KEY_COLUMNS, "ts")
-    _write_partitions(clustered, bronze_path(root), KEY_COLUMNS)
+    replace_partitions(clustered, bronze_path(root), KEY_COLUMNS)
 
 
 def count_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -120,17 +116,21 @@ def count_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def clear_empty_keys(spark: SparkSession, root: str, manifest_rows: DataFrame) -> None:
-    """Replace bronze of landed keys that had rows and now have none with a marker row."""
-    held = read_bronze(spark, root, with_markers=True).select(*KEY_COLUMNS).distinct()
-    emptied = cut_lineage(manifest_rows.where(F.col("n_rows") == 0).join(held, KEY_COLUMNS, "left_semi"))
-    markers = emptied.select(
-        *KEY_COLUMNS,
-        F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("string").alias("parameter"),
-        F.lit(None).cast("double").alias("value"),
-    )
-    if not markers.isEmpty():
-        write_bronze(markers, root)
+    """Leave no row under landed keys that had rows and now have none.
+
+    Only the months of such keys are looked at. An emptied key's folder is
+    overwritten with an empty table, which every Parquet reader takes for no rows.
+    """
+    empty = manifest_rows.where(F.col("n_rows") == 0).select(*KEY_COLUMNS)
+    months = [(r["year"], r["month"]) for r in empty.select("year", "month").distinct().collect()]
+    if not months or not exists(spark, bronze_path(root)):
+        return
+    in_months = F.col("year").isin([y for y, _ in months]) & (F.col("year") * 12 + F.col("month")).isin([y * 12 + m for y, m in months])
+    held = read_bronze(spark, root).where(in_months).select(*KEY_COLUMNS, F.input_file_name().alias("file"))
+    folders = held.join(empty, KEY_COLUMNS, "left_semi").select(F.regexp_extract("file", "^(.*)/", 1).alias("folder")).distinct()
+    columns = T.StructType([f for f in BRONZE_SCHEMA if f.name not in KEY_COLUMNS])
+    for row in folders.collect():
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(unquote(row["folder"]))
 
 
 def upsert_partitions(
@@ -153,7 +153,7 @@ def upsert_partitions(
         touched = rows.select(*partition_cols).distinct()
         kept = old.join(touched, partition_cols, "left_semi").join(rows.select(*key_cols), key_cols, "left_anti")
         rows = cut_lineage(kept.unionByName(rows))
-    _write_partitions(rows.repartition(*partition_cols), path, partition_cols)
+    replace_partitions(rows.repartition(*partition_cols), path, partition_cols)
 
 
 def update_manifest(spark: SparkSession, root: str, rows: DataFrame) -> None:
@@ -175,21 +175,17 @@ def land_rows(spark: SparkSession, root: str, rows: DataFrame, keys: DataFrame)
     """Land extracted ``rows`` for the landing ``keys`` and record them.
 
     ``keys`` holds ``K, seq, date_from, date_to``, one row per key landed in
-    this run, with or without rows. The rows are computed once and persisted
-    (memory, spilling to disk; lost blocks are recomputed from lineage) for the
-    bronze write and the per-key counts. Keys that had rows and came out empty
-    get a marker row in their place. Keys landed before are pending from the
+    this run, with or without rows. The rows are computed once, into the shared
+    checkpoint folder, for the bronze write and the per-key counts. Keys that had
+    rows and came out empty lose them. Keys landed before are pending from the
     start until the manifest is written, last of all, so a stop in between
     never looks finished.
     Returns the new manifest rows.
     """
     mark_pending(spark, root, keys)
-    rows = rows.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_bronze(rows, root)
-        counted = cut_lineage(count_rows(rows, keys))
-    finally:
-        rows.unpersist()
+    rows = cut_lineage(rows.select(*BRONZE_COLUMNS))
+    write_bronze(rows, root)
+    counted = cut_lineage(count_rows(rows, keys))
     clear_empty_keys(spark, root, counted)
     update_manifest(spark, root, counted)
     return counted.select(*MANIFEST_COLUMNS)
@@ -212,25 +208,12 @@ EXPORTS_PER_BATCH = 64
 
 def _object_writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
         filesystem, base = open_store(root)
         for batch in batches:
             out = []
             for key, content in zip(batch["key"], batch["content"]):
                 data = bytes(content)
-                final = f"{base}/{key}"
-                folder = final.rsplit("/", 1)[0]
-                filesystem.create_dir(folder, recursive=True)
-                temp = f"{folder}/.{final.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
-                try:
-                    with filesystem.open_output_stream(temp) as stream:
-                        stream.write(data)
-                    filesystem.move(temp, final)
-                except BaseException:
-                    if filesystem.get_file_info(temp).type != pafs.FileType.NotFound:
-                        filesystem.delete_file(temp)
-                    raise
+                store_object(filesystem, f"{base}/{key}", data)
                 out.append((key, len(data), hashlib.md5(data).hexdigest()))
             yield pd.DataFrame(out, columns=["key", "length", "md5"])
 

@@ -16,14 +16,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(place)
 
 
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The tables directly below ``folder`` whose write was finished."""
+    system, place = _at(spark, f"{folder.rstrip('/')}/*/_SUCCESS")
+    return sorted(str(f.getPath().getParent()) for f in system.globStatus(place) or [])
+
+
 def first_complete(spark: SparkSession, folder: str) -> str | None:
     """A table directly below ``folder`` whose write was finished, if there is one."""
-    system, place = _at(spark, f"{folder.rstrip('/')}/*/_SUCCESS")
-    found = sorted(str(f.getPath().getParent()) for f in system.globStatus(place) or [])
+    found = complete_tables(spark, folder)
     return found[0] if found else None
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has made itself in this run."""
-    system, place = _at(spark, path)
-    system.delete(place, True)
+    """Delete a folder that the caller has made itself in this run.
+
+    The mark of a finished write goes first, since some storage deletes a folder
+    file by file: what a stop leaves behind must not pass for a whole table."""
+    system, place = _at(spark, f"{path.rstrip('/')}/_SUCCESS")
+    system.delete(place, False)
+    system.delete(place.getParent(), True)
