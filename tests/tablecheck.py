@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "station_catalog",
     "parameter_codes",
+    "parameter_units",
     "sensor_readings",
     "scrape_requests",
     "downloads",

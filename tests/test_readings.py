@@ -97,7 +97,7 @@ def test_extract_equals_request_by_request(spark):
     requests = [
         (1, "Puerto Lirio", "METEO", "2025-08-01", "2025-08-31", None, None),
         (2, "Puerto Lirio", "CONTAMINANTE", "2025-08-15", "2025-10-14", "08:00", "20:00"),
-        (3, "plaza isabel ii", "Contaminantes", "2025-09-01", "2025-09-30", None, None),
+        (3, "colina alta", "Contaminantes", "2025-09-01", "2025-09-30", None, None),
         (4, "Puerto Lirio", "METEO", "2025-09-30", "2025-09-01", None, None),
         (5, "Puerto Lirio", "METEO", "2025-09-10", "2025-09-10", "10:00", "10:00"),
     ]
