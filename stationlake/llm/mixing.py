@@ -99,8 +99,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (3, 1, 2), share:
     ``target`` (words of its source, and words wanted of it, see
     ``source_targets``), ``copies`` and ``taken`` (size times copies). Each
     source's words taken differ from its target by less than its largest
-    document; no document is taken more than ``most`` times, rounded up. The
-    same documents give the same mix again.
+    document; no document is taken more than ``most`` times, rounded up, and one
+    without words isn't taken. The same documents give the same mix again.
     """
     sizes = cut_lineage(
         documents.select(
@@ -129,7 +129,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (3, 1, 2), share:
         groups = -(-groups // FAN)
         seed += 1
         rows = settled.where("part not in (0, 1)").withColumn("part_of", F.pmod("part_of", F.lit(groups)))
-    copies = (F.col("whole") + F.col("part")).cast("long")
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("part")).otherwise(0).cast("long")
     return done.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 

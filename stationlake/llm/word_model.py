@@ -50,12 +50,28 @@ class RisingSequence:
         kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if self.low_bits <= 8 * np.dtype(t).itemsize)
         self.low = (values & np.uint64((1 << self.low_bits) - 1)).astype(kind)
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
-        marks = np.zeros(len(values) + (int(high[-1]) if len(values) else 0) + 1, bool)
+        # A one for each number, and a zero wherever the high bits go up by one; filled up with ones.
+        self.steps = (int(high[-1]) if len(values) else 0) + 1
+        marks = np.ones(-(-(len(values) + self.steps) // 64) * 64, bool)
+        marks[: len(values) + self.steps] = False
         marks[high + np.arange(len(values))] = True
-        self.marks = np.packbits(marks)
-        zeros = np.flatnonzero(~marks)
-        # Number k of the sequence with high bits h lies between the h-th and the next zero.
-        self.begins = np.concatenate([[0], zeros - np.arange(len(zeros))]).astype(np.int32)
+        self.marks = np.packbits(marks, bitorder="little").view(np.uint64)
+        self.zeros = np.cumsum(64 - np.bitwise_count(self.marks).astype(np.int64)).astype(np.int32)
+
+    def _below(self, high: np.ndarray) -> np.ndarray:
+        """How many numbers have high bits below each of these: the ones before a zero of the marks."""
+        wanted = np.maximum(high - 1, 0)
+        word = np.searchsorted(self.zeros, wanted, side="right")
+        rest = wanted - np.where(word > 0, self.zeros[word - 1], 0)
+        bits, place = ~self.marks[word], word * 64
+        for width in (32, 16, 8, 4, 2, 1):
+            half = bits & np.uint64((1 << width) - 1)
+            inside = np.bitwise_count(half)
+            on = inside <= rest
+            rest = rest - np.where(on, inside, 0)
+            bits = np.where(on, bits >> np.uint64(width), half)
+            place = place + np.where(on, width, 0)
+        return np.where(high > 0, place - wanted, 0)
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of the first number not below each wanted one, and whether it is equal."""
@@ -63,10 +79,17 @@ class RisingSequence:
         inside = wanted >= self.first
         x = np.where(inside, wanted - self.first, np.uint64(0))
         high = x >> np.uint64(self.low_bits)
-        known = high < np.uint64(len(self.begins) - 1)
+        known = high < np.uint64(self.steps)
         high = np.where(known, high, np.uint64(0)).astype(np.int64)
         low = x & np.uint64((1 << self.low_bits) - 1)
-        a, stop = self.begins[high].astype(np.int64), self.begins[high + 1].astype(np.int64)
+        a = self._below(high)
+        # The ones that follow belong to numbers with the same high bits.
+        word, bit = np.divmod(a + high, 64)
+        ones = self.marks[word] >> bit.astype(np.uint64)
+        run = np.bitwise_count(ones & ~(ones + np.uint64(1))).astype(np.int64)
+        stop, longer = a + run, run + bit == 64
+        if longer.any():
+            stop[longer] = self._below(high[longer] + 1)
         b = stop.copy()
         while (open_ := a < b).any():
             middle = (a + b) >> 1
@@ -95,14 +118,16 @@ class WordTrie:
 
     def look_up(self, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word after a class: whether it is known, its plain log10 probability, and the model's."""
-        node, known = self.names.successor(words)
-        node = np.where(known, node, 0)
+        kinds, kind = np.unique(words, return_inverse=True)
+        node, known = self.names.successor(kinds)
+        node, known = np.where(known, node, 0)[kind], known[kind]
         count = np.where(known, self.counts[node], 0) if len(self.counts) else np.zeros(len(words), np.int64)
         plain = np.log10((count + 1) / (self.total + self.kinds + 1))
         unseen = plain + np.log10(SMOOTHING / (self.before[classes] + SMOOTHING))
         if not len(self.chances):
             return known, plain, unseen
-        at, seen = self.pairs.successor(node.astype(np.uint64) * np.uint64(CLASSES) + classes)
+        pairs, pair = np.unique(node.astype(np.uint64) * np.uint64(CLASSES) + classes, return_inverse=True)
+        at, seen = (x[pair] for x in self.pairs.successor(pairs))
         stored = self.chances[np.minimum(at, len(self.chances) - 1)] / -STEPS
         return known, plain, np.where(seen & known, stored, unseen)
 
@@ -139,7 +164,7 @@ def _merged(words: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> dict[
 def _count_pairs(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", 16 << 20):
+            for rows in slices(batch, "text"):
                 tokens, before, _ = _tokens(rows.column("text"))
                 found = _merged(tokens, before, np.ones(len(tokens), np.int64))
                 yield _packed(_part(found["words"], parts), found)
