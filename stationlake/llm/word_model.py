@@ -24,7 +24,7 @@ from stationlake.llm.words import slices, word_hashes
 from stationlake.session import cut_lineage
 
 #: Words of texts that one task looks up at a time, about.
-PART = 3_000_000
+PART = 1_500_000
 
 #: Hash classes of the word before, and how many occurrences of a class weigh as much as the plain word counts.
 CLASSES, SMOOTHING = 1 << 16, 30.0
