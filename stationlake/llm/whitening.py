@@ -58,8 +58,8 @@ def _multiply(mean: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(mean), len(mean)))
         for batch in batches:
-            for _, entries, _ in _blocks(batch, "vector"):
-                centred = entries.reshape(-1, len(mean)) - mean
+            for rows, entries, _ in _blocks(batch, "vector"):
+                centred = entries.reshape(rows.num_rows, len(mean)) - mean
                 total += centred.T @ centred
         for row in range(len(mean)):
             yield pa.RecordBatch.from_pydict(
@@ -94,7 +94,7 @@ def pivoted_cholesky(matrix: np.ndarray) -> np.ndarray:
         left -= np.outer(column, column)
         open_[pivot] = False
         columns.append(column)
-    return np.array(columns).reshape(-1, len(matrix)).T
+    return np.array(columns).reshape(len(columns), len(matrix)).T
 
 
 def orthogonal_columns(factor: np.ndarray) -> np.ndarray:
