@@ -2,7 +2,7 @@
 
 Each language has an interpolated Kneser-Ney model over the letters of its
 words, up to four at a time. A document gets the language whose model needs
-the fewest bits per letter. Counts cover all labelled texts; the models are
+the fewest bits per letter. Counts cover all labelled texts; each model is
 sorted arrays of packed letter groups with their probabilities.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.toxicity import fold
 from stationlake.llm.words import mix, run_hashes, slices
+from stationlake.session import cut_lineage
 
 #: Letters in a group; a group is packed into 64 bits, 16 for each.
 ORDER = 4
@@ -25,8 +26,8 @@ ORDER = 4
 #: Part of each count that goes to groups not seen.
 DISCOUNT = 0.75
 
-#: Letter groups kept in all models together, at most; the rarest go first.
-MOST_GROUPS = 2_000_000
+#: Letter groups of the languages that are learned and compared together, about; they take some 40 bytes each.
+PART_GROUPS = 4_000_000
 
 #: Share of a language's different learned texts that its rejection limit accepts.
 ACCEPTED = 0.995
@@ -107,103 +108,115 @@ def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from merged()
 
 
-class LetterModels:
-    """Kneser-Ney models of several languages over the same sorted letter groups."""
-
-    def __init__(self, langs: list[str], lang: np.ndarray, groups: np.ndarray, counts: np.ndarray):
-        """``groups[k]`` was seen ``counts[k]`` times in language number ``lang[k]``."""
-        self.langs = langs
-        self.limits = np.full(len(langs), np.inf)
-        self.groups: list[np.ndarray] = []  # by length: 1 letter, 2, ...
-        self.chances: list[np.ndarray] = []
-        self.contexts: list[np.ndarray] = []
-        self.left: list[np.ndarray] = []  # what a context leaves to the next shorter one
-        levels = [(lang, groups, counts.astype(float))]
+class LetterModel:
+    """Kneser-Ney model of one language: for each length of group a sorted array with its probabilities."""
+
+    def __init__(self, groups: np.ndarray, counts: np.ndarray, floor: float):
+        """``groups``, each different, were seen ``counts`` times; ``floor`` is the chance of a letter never seen."""
+        self.floor = floor
+        #: By length, 1 letter first: groups, their chances, contexts, and what a context leaves to the next shorter one.
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        seen = [(groups, counts)]
         for n in range(ORDER - 1, 0, -1):
-            shorter = levels[0][1] & np.uint64((1 << 16 * n) - 1)
-            k = np.lexsort((shorter, levels[0][0]))
-            own, shorter = levels[0][0][k], shorter[k]
-            new = np.ones(len(k), bool)
-            new[1:] = (own[1:] != own[:-1]) | (shorter[1:] != shorter[:-1])
-            levels.insert(0, (own[new], shorter[new], np.diff(np.append(np.flatnonzero(new), len(k))).astype(float)))
-        self.floor = 1 / (2 + len(np.unique(levels[0][1])))
-        for own, group, count in levels:
-            keys, k = np.unique(group, return_inverse=True)
-            contexts, c = np.unique(group >> np.uint64(16), return_inverse=True)
-            shape = (len(contexts), len(langs))
-            total = np.bincount(c * len(langs) + own, count, shape[0] * shape[1]).reshape(shape)
-            kinds = np.bincount(c * len(langs) + own, minlength=shape[0] * shape[1]).reshape(shape)
-            left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            chances = self.chance(keys) * left[np.searchsorted(contexts, keys >> np.uint64(16))]
-            chances[k, own] += np.maximum(count - DISCOUNT, 0) / total[c, own]
-            self.groups.append(keys)
-            self.chances.append(chances)
-            self.contexts.append(contexts)
-            self.left.append(left)
+            seen.append(np.unique(seen[-1][0] & np.uint64((1 << 16 * n) - 1), return_counts=True))
+        for own, count in reversed(seen):
+            order = np.argsort(own)
+            own, count = own[order], count[order]
+            contexts, c = np.unique(own >> np.uint64(16), return_inverse=True)
+            total = np.bincount(c, count)
+            left = DISCOUNT * np.bincount(c) / total
+            chances = self.chance(own) * left[c] + (count - DISCOUNT) / total[c]
+            self.levels.append((own, chances.astype(np.float32), contexts, left.astype(np.float32)))
 
     def chance(self, groups: np.ndarray) -> np.ndarray:
-        """Probability of each group's last letter after those before it, in each language."""
-        out = np.full((len(groups), len(self.langs)), self.floor)
-        for n, (keys, chances, contexts, left) in enumerate(zip(self.groups, self.chances, self.contexts, self.left, strict=True), 1):
-            if not len(keys):
-                continue
+        """Probability of each group's last letter after those before it."""
+        out = np.full(len(groups), self.floor)
+        for n, (keys, chances, contexts, left) in enumerate(self.levels, 1):
             group = groups & np.uint64((1 << 16 * n) - 1)
             k = np.searchsorted(keys, group).clip(max=len(keys) - 1)
             known = keys[k] == group
-            c = np.searchsorted(contexts, group >> np.uint64(16)).clip(max=len(contexts) - 1)
-            follows = (contexts[c] == group >> np.uint64(16)) & ~known
-            out[follows] *= left[c[follows]]
+            other = np.flatnonzero(~known)
+            before = group[other] >> np.uint64(16)
+            c = np.searchsorted(contexts, before).clip(max=len(contexts) - 1)
+            out[other] *= np.where(contexts[c] == before, left[c], 1)
             out[known] = chances[k[known]]
         return out
 
+
+class LetterModels:
+    """Models of several languages, and the bits per letter above which a text is unlike its language."""
+
+    def __init__(self, models: dict[str, LetterModel]):
+        self.langs = list(models)
+        self.models = list(models.values())
+        self.limits = np.full(len(models), np.inf)
+
     def bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per letter of each text in each language, and its number of letters and word ends."""
         codes, starts, word, at = letter_words(texts)
         groups, own = letter_groups(codes, starts)
+        total = np.zeros((len(texts), len(self.langs)))
+        if not len(starts):
+            return total, np.zeros(len(texts), np.int64)
         keys, k = np.unique(groups, return_inverse=True)
-        each = -np.log2(self.chance(keys))[k]
         begins = np.searchsorted(own, np.arange(len(starts)))
-        if not len(starts):
-            return np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
-        cost = np.add.reduceat(each, begins)
         size = np.diff(np.append(begins, len(own)))
         place = np.repeat(np.arange(len(texts)), np.diff(at))
         letters = np.bincount(place, size[word], len(texts)).astype(np.int64)
-        total = np.stack([np.bincount(place, cost[word, j], len(texts)) for j in range(len(self.langs))], axis=1)
+        for j, model in enumerate(self.models):
+            cost = np.add.reduceat(-np.log2(model.chance(keys))[k], begins)
+            total[:, j] = np.bincount(place, cost[word], len(texts))
         return total / np.maximum(letters, 1)[:, None], letters
 
-    def judge(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Best language of each text (``und`` without letters), its share of belief, and whether it fits badly."""
-        if not self.langs:
-            return ["und"] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+    def judge(self, texts: pa.Array, earlier: pa.StructArray | None = None) -> pa.StructArray:
+        """Best language of each text and its bits per letter, among these and those that gave ``earlier``.
+
+        ``others`` sums the belief in all languages, that in the best being 1."""
         bits, letters = self.bits(texts)
-        best = bits.argmin(axis=1)
-        least = bits.min(axis=1)
-        belief = 1 / np.exp2((least[:, None] - bits) * np.minimum(letters, 50)[:, None]).sum(axis=1)
-        found = letters > 0
-        return (
-            [self.langs[k] if ok else "und" for k, ok in zip(best, found, strict=True)],
-            np.where(found, belief, 0.0),
-            ~found | (least > self.limits[best]),
+        langs, limits = np.array([*self.langs, None], object), np.append(self.limits, -np.inf)
+        best = np.where(letters > 0, bits.argmin(axis=1), -1) if self.langs else np.full(len(texts), -1)
+        least = bits.min(axis=1, initial=np.inf)
+        weight = np.minimum(letters, 50)
+        others = np.exp2((np.where(letters > 0, least, 0)[:, None] - bits) * weight[:, None]).sum(axis=1)
+        found, rejected = langs[best], ~(least <= limits[best])
+        if earlier is not None:
+            lang, bound, sums, unlike = (earlier.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+            new = np.minimum(least, bound)
+            with np.errstate(invalid="ignore"):
+                others = others * np.exp2((new - least) * weight) + sums * np.exp2((new - bound) * weight)
+            found, rejected, least = np.where(least < bound, found, lang), np.where(least < bound, rejected, unlike).astype(bool), new
+        return pa.StructArray.from_arrays(
+            [pa.array(found.tolist(), pa.string()), pa.array(least), pa.array(others), pa.array(rejected)], ["lang", "bits", "others", "rejected"]
         )
 
 
-def learn_languages(documents: DataFrame) -> LetterModels:
-    """Learn a model for each ``lang`` of the documents from their ``text``; rows with a null in either are left out."""
+def learn_languages(documents: DataFrame, part_groups: int = PART_GROUPS) -> list[LetterModels]:
+    """Learn a model for each ``lang`` of the documents from their ``text``; rows with a null in either are left out.
+
+    Every letter group counts, however rare. Languages are learned in parts of
+    about ``part_groups`` groups together, one language at least, so that neither
+    the driver nor a task holds more than a part at a time. A language without
+    letters has no model."""
     known = documents.where("text is not null and lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    counts = known.mapInArrow(_count_groups, "lang string, letters long, n long").groupBy("lang", "letters").agg(F.sum("n").alias("n"))
-    steps = [1 << k for k in range(40)]
-    counts = counts.persist()
-    sizes = counts.agg(*[F.count_if(F.col("n") >= k) for k in steps]).first()
-    least = next((k for k, size in zip(steps, sizes, strict=True) if size <= MOST_GROUPS), steps[-1])
-    table = counts.where(F.col("n") >= least).toArrow().sort_by([("lang", "ascending"), ("letters", "ascending")])
-    counts.unpersist()
-    langs = sorted(set(table.column("lang").to_pylist()))
-    number = {x: k for k, x in enumerate(langs)}
-    lang = np.array([number[x] for x in table.column("lang").to_pylist()], np.int64)
-    models = LetterModels(langs, lang, table.column("letters").to_numpy().view(np.uint64), table.column("n").to_numpy())
-    _calibrate(models, known.where(F.col("lang").isin(langs)))
-    return models
+    counts = cut_lineage(known.mapInArrow(_count_groups, "lang string, letters long, n long").groupBy("lang", "letters").agg(F.sum("n").alias("n")))
+    floor = 1 / (2 + counts.select(F.col("letters").bitwiseAND(0xFFFF)).distinct().count())
+    parts, size = [[]], 0
+    for lang, n in sorted(counts.groupBy("lang").count().collect()):
+        if parts[-1] and size + n > part_groups:
+            parts.append([])
+            size = 0
+        parts[-1].append(lang)
+        size += n
+    learned = []
+    for langs in parts:
+        table = counts.where(F.col("lang").isin(langs)).toArrow()
+        own = table.column("lang").to_numpy()
+        groups, n = table.column("letters").to_numpy().view(np.uint64), table.column("n").to_numpy()
+        models = LetterModels({lang: LetterModel(groups[own == lang], n[own == lang], floor) for lang in langs})
+        if langs:
+            _calibrate(models, known.where(F.col("lang").isin(langs)))
+        learned.append(models)
+    return learned
 
 
 def _calibrate(models: LetterModels, learned: DataFrame) -> None:
@@ -211,45 +224,57 @@ def _calibrate(models: LetterModels, learned: DataFrame) -> None:
     held = learned.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {lang: k for k, lang in enumerate(held.value.langs)}
         for batch in batches:
             for rows in slices(batch, "text"):
-                bits, letters = held.value.bits(rows.column("text"))
-                own = np.array([held.value.langs.index(x) for x in rows.column("lang").to_pylist()], np.int64)
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": pa.array(own), "id": rows.column("id"), "bits": pa.array(bits[np.arange(len(own)), own]), "letters": pa.array(letters)}
-                )
+                own = np.array([number[x] for x in rows.column("lang").to_pylist()], np.int64)
+                bits, letters = np.empty(len(own)), np.empty(len(own), np.int64)
+                for k in np.unique(own):
+                    at = np.flatnonzero(own == k)
+                    alone = LetterModels({held.value.langs[k]: held.value.models[k]})
+                    found, letters[at] = alone.bits(rows.column("text").take(pa.array(at)))
+                    bits[at] = found[:, 0]
+                yield pa.RecordBatch.from_pydict({"lang": pa.array(own), "id": rows.column("id"), "bits": pa.array(bits), "letters": pa.array(letters)})
 
     found = learned.withColumn("id", F.xxhash64("text")).mapInArrow(measure, "lang long, id long, bits double, letters long").where("letters > 0")
     texts = found.groupBy("lang", "id").agg(F.max("bits").alias("bits"))
     for lang, limit in texts.groupBy("lang").agg(F.percentile_approx("bits", ACCEPTED)).collect():
         models.limits[lang] = limit
+    held.unpersist()
 
 
-def identify_languages(documents: DataFrame, models: LetterModels) -> DataFrame:
+def _judge(documents: DataFrame, models: LetterModels) -> DataFrame:
+    """Bring ``__judged`` up to date with the languages of one part."""
+    held = documents.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("struct<lang string, bits double, others double, rejected boolean>")
+    def judged(texts: pa.Array, *earlier: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts, *earlier], ["text", "earlier"][: 1 + len(earlier)])
+        parts = [held.value.judge(*rows.columns) for rows in slices(batch, "text")]
+        return pa.concat_arrays(parts) if parts else held.value.judge(texts)
+
+    earlier = ["__judged"] if "__judged" in documents.columns else []
+    return documents.withColumn("__judged", judged(F.col("text").cast("string"), *earlier))
+
+
+def identify_languages(documents: DataFrame, models: list[LetterModels]) -> DataFrame:
     """The documents with the language of each whole text.
 
     All rows and columns stay. ``lang_pred``, ``score`` (the language's share
     of belief among those learned, 0 to 1) and ``rejected`` (the text is unlike
     any language learned) are added at the end, in place of columns of the same
-    name. A text that is null or has no letter gets ``und``, 0 and true.
+    name. A text that is null or has no letter gets ``und``, 0 and true. With
+    models in several parts, the documents pass once for each.
     """
-    held = documents.sparkSession.sparkContext.broadcast(models)
-
-    @F.arrow_udf("struct<lang_pred string, score double, rejected boolean>")
-    def judged(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        parts = [held.value.judge(rows.column("text")) for rows in slices(batch, "text")]
-        return pa.StructArray.from_arrays(
-            [
-                pa.array([x for p in parts for x in p[0]], pa.string()),
-                pa.array(np.concatenate([np.empty(0), *(p[1] for p in parts)])),
-                pa.array(np.concatenate([np.empty(0, bool), *(p[2] for p in parts)])),
-            ],
-            ["lang_pred", "score", "rejected"],
-        )
-
-    found = documents.drop("lang_pred", "score", "rejected").withColumn("__judged", judged(F.col("text").cast("string")))
-    return found.select(*[c for c in found.columns if c != "__judged"], "__judged.*")
+    found = documents.drop("lang_pred", "score", "rejected")
+    for k, part in enumerate(models):
+        found = _judge(cut_lineage(found) if k else found, part)
+    return found.select(
+        *[c for c in found.columns if c != "__judged"],
+        F.coalesce("__judged.lang", F.lit("und")).alias("lang_pred"),
+        F.when(F.col("__judged.lang").isNull(), 0.0).otherwise(1 / F.col("__judged.others")).alias("score"),
+        F.col("__judged.rejected").alias("rejected"),
+    )
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:

@@ -96,8 +96,46 @@ def test_copies_do_not_set_the_rejection_limit(spark):
     noise = "".join(random.Random(1).choices("abcd", k=300))
     rows = [("hallo " * k, "de") for k in range(1, 401)] + [(noise, "de")] * 5 + [("123", "zz")]
     models = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
-    assert models.langs == ["de"]
-    assert models.judge(pa.array([noise, "hallo hallo"]))[2].tolist() == [True, False]
+    assert [part.langs for part in models] == [["de"]]
+    assert models[0].judge(pa.array([noise, "hallo hallo"])).field("rejected").to_pylist() == [True, False]
+
+
+def test_letter_models_equal_plain_kneser_ney(spark, prose):
+    tongues = {"aa": "ab cd ef gh".split(), "bb": "ox un ab ez".split(), "cc": "\u0438\u0434 ab \u4f60".split()}
+    docs = spark.createDataFrame([(prose(k, 12, tongues[lang]), lang) for k in range(9) for lang in tongues], "text string, lang string")
+    learned = learn_languages(docs)[0]
+    uses = {lang: Counter() for lang in tongues}
+    for text, lang in docs.collect():
+        for word in text.split():
+            padded = "   " + word + "."
+            uses[lang].update(padded[k : k + 4] for k in range(len(word) + 1))
+    letters = {g[-1] for count in uses.values() for g in count}
+
+    def chance(counts, group):
+        if not group:
+            return 1 / (2 + len(letters))
+        shorter = Counter(g[1:] for g in counts)
+        own = {g: n for g, n in counts.items() if g[:-1] == group[:-1]}
+        rest = chance(shorter, group[1:])
+        if not own:
+            return rest
+        return max(own.get(group, 0) - 0.75, 0) / sum(own.values()) + 0.75 * len(own) / sum(own.values()) * rest
+
+    for text in ("abcd", "unox ghab", "\u4f60\u0438xyz ab"):
+        groups = [("   " + w + ".")[k : k + 4] for w in text.split() for k in range(len(w) + 1)]
+        want = [-sum(math.log2(chance(uses[lang], g)) for g in groups) / len(groups) for lang in learned.langs]
+        assert np.allclose(learned.bits(pa.array([text]))[0][0], want, atol=1e-5)
+
+
+def test_languages_in_parts_are_judged_alike(spark, odd_documents, prose):
+    tongues = {"aa": "ab cd ef gh".split(), "bb": "ox un ab ez".split(), "cc": "ab ox il".split()}
+    docs = spark.createDataFrame([(prose(k, 9, tongues[lang]), lang) for k in range(20) for lang in tongues], "text string, lang string")
+    whole, parts = learn_languages(docs), learn_languages(docs, part_groups=1)
+    assert (len(whole), len(parts)) == (1, 3)
+    texts = docs.select("text").unionByName(odd_documents.select("text")).coalesce(1)
+    for one, other in zip(identify_languages(texts, whole).collect(), identify_languages(texts, parts).collect(), strict=True):
+        assert (one.text, one.lang_pred, one.rejected) == (other.text, other.lang_pred, other.rejected)
+        assert abs(one.score - other.score) < 1e-6
 
 
 def test_pairs_of_terms_and_labels(spark, odd_documents, no_documents, prose):
