@@ -30,18 +30,38 @@ def _template(plain: Column) -> Column:
     return F.regexp_replace(numbered, rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
 
 
-def _windows(plain: Column, width: int) -> Column:
-    """Hash of every run of ``width`` words of the template."""
-    words = F.transform(F.split(_template(plain), " "), lambda w: F.xxhash64(F.lower(w)))
+def _windows(plain: Column, width: int, run: int) -> Column:
+    """At each word, two hashes: of ``width`` words of the template, and of ``run`` of the words themselves.
+
+    Near the end the second one has fewer words, which never equals a whole run."""
+    words = F.struct(
+        F.transform(F.split(_template(plain), " "), lambda w: F.xxhash64(F.lower(w))).alias("template"),
+        F.transform(F.split(F.lower(plain), " "), lambda w: F.xxhash64(w)).alias("own"),
+    )
+
+    def hashes(w: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(w["template"]) - width + 1)
+        return F.flatten(
+            F.transform(places, lambda k: F.array(F.xxhash64(F.slice(w["template"], k, width)), F.xxhash64(F.lit(run), F.slice(w["own"], k, run))))
+        )
+
+    # Bound to a name by the outer transform, so that the words are made once and not for every place.
+    return F.flatten(F.transform(F.array(words), lambda w: F.when(F.size(w["template"]) >= width, hashes(w)).otherwise(F.array().cast("array<bigint>"))))
 
-    def runs(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(w) - width + 1), lambda k: F.xxhash64(F.slice(w, k, width)))
 
-    # Bound to a name by the outer transform, so that the words are made once and not for every run.
-    return F.flatten(F.transform(F.array(words), lambda w: F.when(F.size(w) >= width, runs(w)).otherwise(F.array().cast("array<bigint>"))))
+def _slices(text: Column, places: Column, width: int) -> Column:
+    """``width`` words of the text from each of the places on, with their template."""
+    words = F.struct(F.split(_plain(text), " ").alias("own"), F.split(_template(_plain(text)), " ").alias("template"))
+
+    def cut(w: Column) -> Column:
+        return F.transform(
+            places, lambda k: F.struct(k.alias("place"), F.slice(w["own"], k, width).alias("doc_words"), F.slice(w["template"], k, width).alias("doc_template"))
+        )
+
+    return F.flatten(F.transform(F.array(words), cut))
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, least_plain: int = 4) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, least_plain: int = 4, run: int = 10) -> DataFrame:
     """Find benchmark items in documents by runs of words of their templates.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
@@ -51,57 +71,71 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, least
     stand in the document, at least ``least_plain`` of them no placeholder. Along
     one place of the document, each value of the item's slots must stand for one
     value throughout: then it is the question itself or the question with other
-    values, else a chance likeness that doesn't count.
+    values, else a chance likeness that doesn't count. ``run`` of the item's own
+    words in a row, in any case and at least ``least_plain`` of them no number,
+    are enough whatever the slots around them say. That finds copies with one
+    value changed, and copies in small letters, whose names can't be told.
 
     The result has one row for each document and item found: ``doc_id``,
     ``item_id``, ``words`` (the item's words covered, of the best place) and
-    ``verbatim`` (the slots have the item's own values there). Repeated rows
-    are found once. Texts that are null or shorter than ``width`` words are
-    never found.
+    ``verbatim`` (those are the item's own words). Repeated rows are found once.
+    Texts that are null or shorter than ``width`` words are never found, and
+    rows without ``doc_id`` aren't searched.
     """
     slots = F.array(F.lit(NUMBER), F.lit(NAME), F.lit(UNIT))
     item = benchmark.select("item_id", _plain(F.col("text")).alias("plain")).distinct()
+    by_run = F.col("at") % 2 == 1
     items = cut_lineage(
-        item.select("item_id", "plain", F.split(_template(F.col("plain")), " ").alias("words"), F.posexplode(_windows(F.col("plain"), width)).alias("place", "window"))
-        .withColumn("place", F.col("place") + 1)
+        item.select("item_id", "plain", F.split(_template(F.col("plain")), " ").alias("words"), F.posexplode(_windows(F.col("plain"), width, run)).alias("at", "window"))
+        .withColumn("item_place", F.floor(F.col("at") / 2).cast("int") + 1)
         .select(
             "item_id",
             "window",
-            F.col("place").alias("item_place"),
-            F.slice("words", F.col("place"), width).alias("template"),
-            F.slice(F.split("plain", " "), F.col("place"), width).alias("item_words"),
+            "item_place",
+            by_run.alias("by_run"),
+            F.slice("words", F.col("item_place"), F.when(by_run, run).otherwise(width)).alias("template"),
+            F.slice(F.split("plain", " "), F.col("item_place"), width).alias("item_words"),
+        )
+        .where(
+            F.when(F.col("by_run"), (F.size("template") == run) & (F.size(F.filter("template", lambda w: w != NUMBER)) >= least_plain)).otherwise(
+                F.size(F.filter("template", lambda w: ~F.array_contains(slots, w))) >= least_plain
+            )
         )
-        .where(F.size(F.filter("template", lambda w: ~F.array_contains(slots, w))) >= least_plain)
     )
-    found = (
-        documents.select("doc_id", _plain(F.col("text")).alias("plain"))
-        .select("doc_id", "plain", F.posexplode(_windows(F.col("plain"), width)).alias("place", "window"))
-        .withColumn("place", F.col("place") + 1)
+    known = documents.where("doc_id is not null")
+    found = cut_lineage(
+        known.select("doc_id", F.posexplode(_windows(_plain(F.col("text")), width, run)).alias("at", "window"))
         .join(broadcast_if_small(items), "window")
-        .select(
-            "doc_id",
-            "item_id",
-            "item_place",
-            (F.col("place") - F.col("item_place")).alias("shift"),
-            F.filter(
-                F.arrays_zip("template", "item_words", F.slice(F.split("plain", " "), F.col("place"), width).alias("doc_words")),
-                lambda w: F.array_contains(slots, w["template"]),
-            ).alias("filled"),
-        )
+        .where(by_run == F.col("by_run"))
+        .withColumn("place", F.floor(F.col("at") / 2).cast("int") + 1)
+        .select("doc_id", "place", (F.col("place") - F.col("item_place")).alias("shift"), *items.drop("window").columns)
     )
-    places = (
-        found.groupBy("doc_id", "item_id", "shift")
-        .agg(F.collect_set("item_place").alias("at"), F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled"))
+    wanted = found.where("not by_run").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    texts = known.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
+    words = texts.select("doc_id", F.inline(_slices(F.col("text"), F.col("places"), width))).distinct()
+    filled = F.filter(F.arrays_zip("template", "item_words", "doc_words"), lambda w: F.array_contains(slots, w["template"]))
+    by_template = (
+        found.where("not by_run")
+        .join(words, ["doc_id", "place"])
+        .where(F.transform("template", F.lower) == F.transform("doc_template", F.lower))
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(F.collect_set("item_place").alias("at"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"))
         .where(F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda w: F.struct(w["template"], w["item_words"])))))
-        .select(
-            "doc_id",
-            "item_id",
-            F.size(F.array_distinct(F.flatten(F.transform("at", lambda k: F.sequence(k, k + width - 1))))).alias("words"),
-            F.forall("filled", lambda w: w["item_words"] == w["doc_words"]).alias("verbatim"),
-        )
+        .select("doc_id", "item_id", _covered(width), F.forall("filled", lambda w: w["item_words"] == w["doc_words"]).alias("verbatim"))
+    )
+    by_words = (
+        found.where("by_run")
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(F.collect_set("item_place").alias("at"))
+        .select("doc_id", "item_id", _covered(run), F.lit(True).alias("verbatim"))
     )
     best = F.max(F.struct("words", "verbatim"))
-    return places.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return by_template.unionByName(by_words).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+
+
+def _covered(width: int) -> Column:
+    """Number of words in the windows that begin at the places ``at``."""
+    return F.size(F.array_distinct(F.flatten(F.transform("at", lambda k: F.sequence(k, k + width - 1))))).alias("words")
 
 
 def leaked_items(spark, sf_dir: str) -> DataFrame:

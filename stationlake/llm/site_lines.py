@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,30 @@ def _passages(lines: Column, words: int) -> Column:
     return F.filter(F.transform(lines, run), lambda x: x.isNotNull())
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value made once, also where ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without(lines: Column, taken: Column) -> Column:
+    """The lines whose hash isn't in ``taken``, which ascends and has one entry at least.
+
+    Each line is looked up by halving, so the time grows little faster than the number of lines."""
+
+    def run(hashes: Column) -> Column:
+        halves = F.transform(F.sequence(F.floor(F.log2(F.size(hashes))).cast("int"), F.lit(0)), lambda k: F.call_function("shiftleft", F.lit(1), k))
+
+        def last_up_to(line: Column, steps: Column) -> Column:
+            return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(hashes, at + step - 1) <= line, at + step).otherwise(at))
+
+        def is_taken(line: Column, steps: Column) -> Column:
+            return F.coalesce(_bound(F.xxhash64(line), lambda x: F.get(hashes, last_up_to(x, steps) - 1) == x), F.lit(False))
+
+        return _bound(halves, lambda steps: F.filter(lines, lambda line: ~is_taken(line, steps)))
+
+    return _bound(taken, run)
+
+
 def drop_repeated_lines(
     documents: DataFrame,
     site: str = "source",
@@ -89,7 +115,7 @@ def drop_repeated_lines(
         )
     )
     # The last lines of a passage may have too few words from there on; runs that end with them are found backwards.
-    backwards = F.transform(_passages(F.reverse("lines"), passage_words), F.reverse)
+    backwards = F.transform(_bound(F.reverse("lines"), lambda lines: _passages(lines, passage_words)), F.reverse)
     passages = found.select(
         "doc_id", F.explode(F.array_distinct(F.concat(_passages(F.col("lines"), passage_words), backwards))).alias("lines")
     ).withColumn("passage", F.xxhash64("lines"))
@@ -101,11 +127,11 @@ def drop_repeated_lines(
         .unionByName(found.where("doc_id is not null and size(on_site) > 0").select("doc_id", F.col("on_site").alias("lines")))
         .select(F.col("doc_id").alias("__doc_id"), F.explode("lines").alias("line"))
         .groupBy("__doc_id")
-        .agg(F.collect_set("line").alias("__taken"))
+        .agg(F.array_sort(F.collect_set("line")).alias("__taken"))
     )
     joined = documents.drop("dropped_lines").join(taken, F.col("doc_id") == F.col("__doc_id"), "left")
     old = F.split("text", "\n")
-    kept = F.filter(old, lambda line: ~F.array_contains("__taken", F.xxhash64(line)))
+    kept = _without(old, F.col("__taken"))
     changed = F.col("__taken").isNotNull() & F.col("text").isNotNull()
     columns = []
     for name in documents.drop("dropped_lines").columns:

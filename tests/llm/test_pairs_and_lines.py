@@ -63,7 +63,7 @@ def test_overlaps_sum_over_fragments():
 
 
 def test_fingerprints_of_edited_texts(spark, prose):
-    texts = {k: prose(k, 5 + 40 * (k % 7)) for k in range(0, 60, 2)} | {7: None, 9: "é", 11: prose(8, 45)}
+    texts = {k: prose(k, 5 + 40 * (k % 7)) for k in range(0, 60, 2)} | {7: None, 9: "é", 11: prose(8, 45), 13: prose(8, 5 + 40 * (8 % 7))}
     rows = {r.doc_id: r for r in fingerprint_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     order = sorted(texts)
     for k, after in zip(order, order[1:] + order[:1], strict=True):
@@ -72,7 +72,7 @@ def test_fingerprints_of_edited_texts(spark, prose):
         assert (rows[k].n_chars, rows[k].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         true = len(shingles(text) & shingles(edited)) / max(1, len(shingles(text) | shingles(edited)))
         assert len(shingles(text)) < 80 or abs(true - rows[k].near_edited) < 0.25
-    assert rows[8].fingerprint == rows[8].fingerprint and containment(rows[8].fingerprint, rows[8].fingerprint) == 1
+    assert rows[13].fingerprint == rows[8].fingerprint != rows[10].fingerprint and containment(rows[8].fingerprint, rows[8].fingerprint) == 1
 
 
 def test_repeated_lines_go_but_for_one_copy(spark):
@@ -110,6 +110,35 @@ def test_leaks_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 9, True), (2, 9, False)}
 
 
+def test_leaks_with_one_value_changed_or_in_small_letters(spark):
+    # Questions made up for the test.
+    item = "One day Anna walked along the river for 12 km while Anna counted all the boats that came past."
+    names = "Anna Boris and Clara asked Dora whether Emil or Frida had seen Gustav near Hamburg with Ida."
+    rows = [(1, item.replace("Anna", "Boris", 1)), (2, f"so they say {names.lower()}"), (2, "another text of the same document, one that is quite ordinary"), (None, item)]
+    rows += [(3, "In summer they walked along the river for 12 km and then went home to have supper with all the others.")]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(8, item), (9, names)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in find_leaks(docs, items).collect()} == {(1, 8, True), (2, 9, True)}
+
+
+def test_dropped_lines_equal_a_plain_version(spark):
+    r = random.Random(5)
+    # Single words, so that no passage of fifty words arises; one document has many thousand lines.
+    texts = ["\n".join(r.choice(["", f"menu{r.randrange(30)}", f"own{k}x{j}"]) for j in range(r.randrange(1, 12))) for k in range(200)]
+    texts += ["\n".join(f"{'menu' if j % 2 else 'long'}{j}" for j in range(20_000))]
+    rows = [(k, text, f"site{k % 3}") for k, text in enumerate(texts)]
+    have, pages = defaultdict(set), defaultdict(int)
+    for k, text, site in rows:
+        pages[site] += 1
+        for line in text.split("\n"):
+            have[line].add((site, k))
+    def goes(line, k, site):
+        here = sum(s == site for s, _ in have[line])
+        return line.strip() and here >= 5 and here >= 0.01 * pages[site] and k != min(i for _, i in have[line])
+    want = {k: "\n".join(line for line in text.split("\n") if not goes(line, k, site)) for k, text, site in rows}
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {x.doc_id: x.text for x in got} == want and sum(x.dropped_lines for x in got) > 100
+
+
 def test_mix_meets_targets(spark, prose):
     rows = [(k, prose(k, 5 + k % 90), [None, "a", "b", "c"][min(3, k % 7)]) for k in range(700)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
