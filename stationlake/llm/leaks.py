@@ -30,23 +30,43 @@ def _template(plain: Column) -> Column:
     return F.regexp_replace(numbered, rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
 
 
-def _windows(plain: Column, width: int, run: int) -> Column:
-    """At each word, two hashes: of ``width`` words of the template, and of ``run`` of the words themselves.
+def _run_hashes(words: Column, width: int) -> Column:
+    """At each word hash, one for it and those after it, ``width`` together; near the end, of fewer.
 
-    Near the end the second one has fewer words, which never equals a whole run."""
-    words = F.struct(
-        F.transform(F.split(_template(plain), " "), lambda w: F.xxhash64(F.lower(w))).alias("template"),
-        F.transform(F.split(F.lower(plain), " "), lambda w: F.xxhash64(w)).alias("own"),
-    )
+    Runs of two words make runs of four, and so on, so each place costs a few steps whatever the width."""
+
+    def joined(first: Column, second: Column, shift: int) -> Column:
+        return F.zip_with(first, F.slice(second, shift + 1, F.size(second)), lambda x, y: F.xxhash64(x, y))
 
-    def hashes(w: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(w["template"]) - width + 1)
+    def grow(done: Column | None, have: int, power: Column, size: int) -> Column:
+        if width & size:
+            done, have = (power if done is None else joined(done, power, have)), have + size
+        if have == width:
+            return done
+        both = F.struct(power.alias("power"), *([] if done is None else [done.alias("done")]))
+        # Bound to a name by the outer transform, so that it is made once.
         return F.flatten(
-            F.transform(places, lambda k: F.array(F.xxhash64(F.slice(w["template"], k, width)), F.xxhash64(F.lit(run), F.slice(w["own"], k, run))))
+            F.transform(F.array(both), lambda b: F.flatten(F.transform(
+                F.array(joined(b["power"], b["power"], size)), lambda twice: grow(None if done is None else b["done"], have, twice, 2 * size)
+            )))
         )
 
-    # Bound to a name by the outer transform, so that the words are made once and not for every place.
-    return F.flatten(F.transform(F.array(words), lambda w: F.when(F.size(w["template"]) >= width, hashes(w)).otherwise(F.array().cast("array<bigint>"))))
+    return grow(None, 0, words, 1)
+
+
+def _windows(texts: DataFrame, width: int, run: int) -> DataFrame:
+    """Hashes of ``width`` words of the template (``by_run`` 0) and of ``run`` of the words themselves (1), from each ``place`` on.
+
+    ``plain`` gives way to them; the other columns stay."""
+    others = [c for c in texts.columns if c != "plain"]
+    template = F.transform(F.split(_template(F.col("plain")), " "), lambda w: F.xxhash64(F.lower(w)))
+    own = F.transform(F.split(F.lower("plain"), " "), lambda w: F.xxhash64(w, F.lit(run)))
+    return (
+        texts.select(*others, F.posexplode(F.array(_run_hashes(template, width), _run_hashes(own, run))).alias("by_run", "hashes"))
+        .withColumn("hashes", F.slice("hashes", 1, F.greatest(F.lit(0), F.size("hashes") + 1 - F.when(F.col("by_run") == 1, run).otherwise(width))))
+        .select(*others, "by_run", F.posexplode("hashes").alias("place", "window"))
+        .withColumn("place", F.col("place") + 1)
+    )
 
 
 def _slices(text: Column, places: Column, width: int) -> Column:
@@ -84,38 +104,32 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, least
     """
     slots = F.array(F.lit(NUMBER), F.lit(NAME), F.lit(UNIT))
     item = benchmark.select("item_id", _plain(F.col("text")).alias("plain")).distinct()
-    by_run = F.col("at") % 2 == 1
+    by_run = F.col("by_run") == 1
     items = cut_lineage(
-        item.select("item_id", "plain", F.split(_template(F.col("plain")), " ").alias("words"), F.posexplode(_windows(F.col("plain"), width, run)).alias("at", "window"))
-        .withColumn("item_place", F.floor(F.col("at") / 2).cast("int") + 1)
+        _windows(item.withColumn("words", F.col("plain")), width, run)
         .select(
             "item_id",
             "window",
-            "item_place",
-            by_run.alias("by_run"),
-            F.slice("words", F.col("item_place"), F.when(by_run, run).otherwise(width)).alias("template"),
-            F.slice(F.split("plain", " "), F.col("item_place"), width).alias("item_words"),
-        )
-        .where(
-            F.when(F.col("by_run"), (F.size("template") == run) & (F.size(F.filter("template", lambda w: w != NUMBER)) >= least_plain)).otherwise(
-                F.size(F.filter("template", lambda w: ~F.array_contains(slots, w))) >= least_plain
-            )
+            F.col("place").alias("item_place"),
+            by_run.alias("of_run"),
+            F.slice(F.split(_template(F.col("words")), " "), F.col("place"), F.when(by_run, run).otherwise(width)).alias("template"),
+            F.slice(F.split("words", " "), F.col("place"), width).alias("item_words"),
         )
+        .where(F.size(F.filter("template", lambda w: F.when(F.col("of_run"), w != NUMBER).otherwise(~F.array_contains(slots, w)))) >= least_plain)
     )
     known = documents.where("doc_id is not null")
     found = cut_lineage(
-        known.select("doc_id", F.posexplode(_windows(_plain(F.col("text")), width, run)).alias("at", "window"))
+        _windows(known.select("doc_id", _plain(F.col("text")).alias("plain")), width, run)
         .join(broadcast_if_small(items), "window")
-        .where(by_run == F.col("by_run"))
-        .withColumn("place", F.floor(F.col("at") / 2).cast("int") + 1)
-        .select("doc_id", "place", (F.col("place") - F.col("item_place")).alias("shift"), *items.drop("window").columns)
+        .where(by_run == F.col("of_run"))
+        .select("doc_id", "place", (F.col("place") - F.col("item_place")).alias("shift"), *[c for c in items.columns if c != "window"])
     )
-    wanted = found.where("not by_run").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    wanted = found.where("not of_run").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     texts = known.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
     words = texts.select("doc_id", F.inline(_slices(F.col("text"), F.col("places"), width))).distinct()
     filled = F.filter(F.arrays_zip("template", "item_words", "doc_words"), lambda w: F.array_contains(slots, w["template"]))
     by_template = (
-        found.where("not by_run")
+        found.where("not of_run")
         .join(words, ["doc_id", "place"])
         .where(F.transform("template", F.lower) == F.transform("doc_template", F.lower))
         .groupBy("doc_id", "item_id", "shift")
@@ -124,7 +138,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, least
         .select("doc_id", "item_id", _covered(width), F.forall("filled", lambda w: w["item_words"] == w["doc_words"]).alias("verbatim"))
     )
     by_words = (
-        found.where("by_run")
+        found.where("of_run")
         .groupBy("doc_id", "item_id", "shift")
         .agg(F.collect_set("item_place").alias("at"))
         .select("doc_id", "item_id", _covered(run), F.lit(True).alias("verbatim"))
