@@ -1,11 +1,18 @@
 """Probability of whole texts under a word model learned from the corpus.
 
-The model is a trie: first a word, then the words that came before it (as one
-of 65,536 hash classes). It is cut by word into parts that grow in number with
-the corpus, so no machine holds it all: the texts' words travel to the part that
-knows them, and the sums come back. Both levels of a part are sequences that only
-rise, kept in Elias-Fano form, and every pair has its smoothed probability in 16
-bits. A pair is found by a successor search that begins at its word's own pairs.
+The model is a trie: first a word, then the words that came before it. It is cut
+by word into parts that grow in number with the corpus, so no machine holds it
+all: the texts' words travel to the part that knows them, and the sums come back.
+Both levels of a part are sequences that only rise, kept in Elias-Fano form, and
+every pair has its smoothed probability in 16 bits. A pair is found by a successor
+search that begins at its word's own pairs.
+
+After a word ``v`` seen ``n(v)`` times, ``w`` has the probability
+``(n(v, w) + S p(w)) / (n(v) + S)``, with ``p`` from counts of single words. That is
+a product of ``p(w) + n(v, w) / S``, which the part of ``w`` knows, and ``S / (n(v) + S)``,
+which the part of ``v`` knows. In a text each word and the end stand once before
+another one (the end before the first word), so the part that is asked for a word
+adds both of its factors, and nothing about ``v`` has to be sent to the part of ``w``.
 """
 
 from __future__ import annotations
@@ -26,14 +33,14 @@ from stationlake.session import cut_lineage
 #: Words of texts that one task looks up at a time, about.
 PART = 1_500_000
 
-#: Hash classes of the word before, and how many occurrences of a class weigh as much as the plain word counts.
-CLASSES, SMOOTHING = 1 << 16, 30.0
+#: How many occurrences of the word before weigh as much as the plain word counts.
+SMOOTHING = 30.0
 
 #: Stands for the end of a text.
 END = np.uint64(0x5EED)
 
-#: Steps of the stored probabilities for a factor of ten.
-STEPS = 6000.0
+#: Steps of the stored factors for a factor of ten, and the power of ten that the lowest step stands for.
+STEPS, LOWEST = 4000.0, -2.0
 
 
 class RisingSequence:
@@ -102,38 +109,40 @@ class RisingSequence:
 
 
 class WordTrie:
-    """One part of the model: its words, and for each the classes seen before it."""
+    """One part of the model: its words, and for each the words seen before it, by 32 bits of their hashes."""
 
-    def __init__(self, words: np.ndarray, classes: np.ndarray, counts: np.ndarray, total: int, kinds: int, before: np.ndarray):
-        """``counts[k]``: how often ``words[k]`` followed ``classes[k]``, sorted by both; the rest describes the whole model."""
+    def __init__(self, words: np.ndarray, before: np.ndarray, counts: np.ndarray, total: int, kinds: int):
+        """``counts[k]``: how often ``words[k]`` followed ``before[k]``, sorted by both.
+
+        ``total`` and ``kinds`` count all words of the whole model, and the different ones."""
         names, begins = np.unique(words, return_index=True)
         self.names = RisingSequence(names)
         self.counts = np.add.reduceat(counts, begins) if len(begins) else np.zeros(0, np.int64)
-        self.total, self.kinds, self.before = total, kinds, before
-        node = np.repeat(np.arange(len(names)), np.diff(np.append(begins, len(words))))
-        self.pairs = RisingSequence(node.astype(np.uint64) * np.uint64(CLASSES) + classes)
-        plain = (self.counts[node] + 1) / (total + kinds + 1)
-        smooth = (counts + SMOOTHING * plain) / (before[classes] + SMOOTHING)
-        self.chances = np.round(-np.log10(smooth) * STEPS).clip(0, 65535).astype(np.uint16)
-
-    def look_up(self, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word after a class: whether it is known, its plain log10 probability, and the model's."""
+        self.total, self.kinds = total, kinds
+        node = np.repeat(np.arange(len(names), dtype=np.uint64), np.diff(np.append(begins, len(words))))
+        self.pairs = RisingSequence(node << np.uint64(32) | before)
+        factors = np.log10((self.counts[node] + 1) / (total + kinds + 1) + counts / SMOOTHING)
+        self.factors = np.round((factors - LOWEST) * STEPS).clip(0, 65535).astype(np.uint16)
+
+    def look_up(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each word after another: whether it is known, its plain log10 probability, its
+        factor after that word, and its own factor for any word that follows it."""
         kinds, kind = np.unique(words, return_inverse=True)
         node, known = self.names.successor(kinds)
         node, known = np.where(known, node, 0)[kind], known[kind]
         count = np.where(known, self.counts[node], 0) if len(self.counts) else np.zeros(len(words), np.int64)
         plain = np.log10((count + 1) / (self.total + self.kinds + 1))
-        unseen = plain + np.log10(SMOOTHING / (self.before[classes] + SMOOTHING))
-        if not len(self.chances):
-            return known, plain, unseen
-        pairs, pair = np.unique(node.astype(np.uint64) * np.uint64(CLASSES) + classes, return_inverse=True)
+        onward = np.log10(SMOOTHING / (count + SMOOTHING))
+        if not len(self.factors):
+            return known, plain, plain, onward
+        pairs, pair = np.unique(node.astype(np.uint64) << np.uint64(32) | before, return_inverse=True)
         at, seen = (x[pair] for x in self.pairs.successor(pairs))
-        stored = self.chances[np.minimum(at, len(self.chances) - 1)] / -STEPS
-        return known, plain, np.where(seen & known, stored, unseen)
+        stored = self.factors[np.minimum(at, len(self.factors) - 1)] / STEPS + LOWEST
+        return known, plain, np.where(seen & known, stored, plain), onward
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' words and ends, the class of what stands before each, and the text each is in."""
+    """All texts' words and ends, 32 bits of what stands before each (the end before the first), and the text each is in."""
     words, at = word_hashes(texts)
     n = np.diff(at) + 1
     ends = np.cumsum(n) - 1
@@ -141,9 +150,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.ones(len(tokens), bool)
     inside[ends] = False
     tokens[inside] = words
-    before = np.zeros(len(tokens), np.uint16)
-    before[1:] = (tokens[:-1] >> np.uint64(20)).astype(np.uint16)
-    before[ends - n + 1] = 0
+    before = np.roll(tokens, 1).astype(np.uint32)
+    before[ends - n + 1] = END.astype(np.uint32)
     return tokens, before, np.repeat(np.arange(len(n)), n)
 
 
@@ -151,14 +159,14 @@ def _part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _merged(words: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    order = np.lexsort((classes, words))
-    words, classes, counts = words[order], classes[order], counts[order]
+def _merged(words: np.ndarray, before: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    order = np.lexsort((before, words))
+    words, before, counts = words[order], before[order], counts[order]
     new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (classes[1:] != classes[:-1])
+    new[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1])
     begins = np.flatnonzero(new)
     sums = np.add.reduceat(counts, begins) if len(begins) else counts[:0]
-    return {"words": words[new], "classes": classes[new], "counts": sums.astype(np.int64)}
+    return {"words": words[new], "before": before[new], "counts": sums.astype(np.int64)}
 
 
 def _count_pairs(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -173,22 +181,13 @@ def _count_pairs(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def _merge_part(table: pa.Table) -> pa.Table:
-    found = _merged(_unpacked(table, "words", np.uint64), _unpacked(table, "classes", np.uint16), _unpacked(table, "counts", np.int64))
+    found = _merged(_unpacked(table, "words", np.uint64), _unpacked(table, "before", np.uint32), _unpacked(table, "counts", np.int64))
     packed = pa.Table.from_batches([_packed(np.full(len(found["words"]), table.column("part")[0].as_py()), found)])
     return packed.append_column("tokens", pa.array([int(found["counts"].sum())])).append_column(
         "kinds", pa.array([len(np.unique(found["words"]))])
     )
 
 
-def _classes_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CLASSES)
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        total += np.bincount(_unpacked(table, "classes", np.uint16), _unpacked(table, "counts", np.int64), CLASSES)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"class": pa.array(seen), "n": pa.array(total[seen].astype(np.int64))})
-
-
 def _ask(parts: int, spread: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Send the texts' words to the parts that know them; a part asked very often has several copies."""
 
@@ -199,14 +198,14 @@ def _ask(parts: int, spread: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                 run += 1
                 tokens, before, owner = _tokens(rows.column("text"))
                 part = _part(tokens, parts)
-                out = _packed(part, {"words": tokens, "classes": before, "texts": owner.astype(np.uint32)})
+                out = _packed(part, {"words": tokens, "before": before, "texts": owner.astype(np.uint32)})
                 own = out.column("part").to_numpy()
                 ids = np.zeros(rows.num_rows, np.dtype([("id", np.int64), ("null", np.int64), ("n", np.int64)]))
                 column = rows.column("doc_id")
                 ids["id"], ids["null"] = column.fill_null(0).to_numpy(), column.is_null().to_numpy(zero_copy_only=False)
                 ids["n"] = np.bincount(owner, minlength=rows.num_rows)
                 yield pa.RecordBatch.from_pydict(
-                    {name: out.column(name) for name in ("part", "words", "classes", "texts")}
+                    {name: out.column(name) for name in ("part", "words", "before", "texts")}
                     | {
                         "copy": pa.array(run % spread[own]),
                         "run": pa.array(np.full(len(own), run)),
@@ -217,16 +216,16 @@ def _ask(parts: int, spread: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
     return ask
 
 
-def _answer(total: int, kinds: int, before: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _answer(total: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
         trie = WordTrie(
-            _unpacked(model, "words", np.uint64), _unpacked(model, "classes", np.uint16), _unpacked(model, "counts", np.int64), total, kinds, before
+            _unpacked(model, "words", np.uint64), _unpacked(model, "before", np.uint32), _unpacked(model, "counts", np.int64), total, kinds
         )
         sums = []
-        for words, classes, texts in zip(*(asked.column(c).to_pylist() for c in ("words", "classes", "texts")), strict=True):
-            known, plain, score = trie.look_up(np.frombuffer(words, np.uint64), np.frombuffer(classes, np.uint16))
+        for words, before, texts in zip(*(asked.column(c).to_pylist() for c in ("words", "before", "texts")), strict=True):
+            known, plain, after, onward = trie.look_up(np.frombuffer(words, np.uint64), np.frombuffer(before, np.uint32))
             texts, k = np.unique(np.frombuffer(texts, np.uint32), return_inverse=True)
-            sums.append((texts, np.bincount(k, known).astype(np.uint32), np.bincount(k, plain), np.bincount(k, score)))
+            sums.append((texts, np.bincount(k, known).astype(np.uint32), np.bincount(k, plain), np.bincount(k, after + onward)))
         columns = {name: pa.array([s[k].tobytes() for s in sums], pa.binary()) for k, name in enumerate(("texts", "known", "base", "score"))}
         return pa.table({"run": asked.column("run"), "ids": asked.column("ids")} | columns)
 
@@ -273,7 +272,7 @@ def score_texts(documents: DataFrame, learned: DataFrame) -> DataFrame:
     # Words are about six characters long; the exact number doesn't matter here.
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(1, round(size / 6 / PART))
-    packed = "part long, words binary, classes binary, counts binary"
+    packed = "part long, words binary, before binary, counts binary"
     model = cut_lineage(
         texts(learned).mapInArrow(_count_pairs(parts), packed).groupBy("part").applyInArrow(_merge_part, packed + ", tokens long, kinds long")
     )
@@ -281,20 +280,17 @@ def score_texts(documents: DataFrame, learned: DataFrame) -> DataFrame:
     for part, tokens, kinds in model.select("part", "tokens", "kinds").collect():
         sizes[part] = tokens, kinds
     total, kinds = (int(x) for x in sizes.sum(axis=0))
-    before = np.zeros(CLASSES)
-    for row in model.mapInArrow(_classes_before, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
-        before[row["class"]] = row["n"]
     spread = 1 + (sizes[:, 0] * max(1.0, size / 6 / max(1, total)) // (2 * PART)).astype(np.int64)
 
     copies = F.get(F.array(*[F.lit(int(x)) for x in spread]), F.col("part").cast("int"))
     asked = texts(documents, "doc_id").mapInArrow(
-        _ask(parts, spread), "part long, words binary, classes binary, texts binary, copy long, run long, ids binary"
+        _ask(parts, spread), "part long, words binary, before binary, texts binary, copy long, run long, ids binary"
     )
-    known = model.select("part", "words", "classes", "counts", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)).alias("copy"))
+    known = model.select("part", "words", "before", "counts", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)).alias("copy"))
     answers = (
         asked.groupBy("part", "copy")
         .cogroup(known.groupBy("part", "copy"))
-        .applyInArrow(_answer(total, kinds, before), "run long, ids binary, texts binary, known binary, base binary, score binary")
+        .applyInArrow(_answer(total, kinds), "run long, ids binary, texts binary, known binary, base binary, score binary")
     )
     scored = answers.groupBy("run").applyInArrow(_gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

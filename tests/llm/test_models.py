@@ -7,12 +7,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from stationlake.llm.language_id import identify_languages, learn_languages
 from stationlake.llm.quality import learn_quality, score_quality, word_vectors
 from stationlake.llm.toxicity import learn_toxicity, score_toxicity, terms
 from stationlake.llm.url_rules import Wildcards, filter_urls
-from stationlake.llm.word_model import CLASSES, RisingSequence, WordTrie, score_texts
+from stationlake.llm.word_model import SMOOTHING, RisingSequence, WordTrie, score_texts
 from stationlake.llm.words import word_hashes
 
 
@@ -56,13 +57,31 @@ def test_rising_sequence_finds_successors():
 
 
 def test_trie_chances_sum_to_one():
-    words, classes = np.array([3, 3, 8, 9], np.uint64), np.array([1, 2, 1, 2], np.uint16)
-    counts, before = np.array([4, 1, 2, 5]), np.zeros(CLASSES)
-    before[1:3] = 6, 6
-    trie = WordTrie(words, classes, counts, 12, 3, before)
-    for c in (1, 2, 7):
-        _, _, score = trie.look_up(np.array([3, 8, 9, 1], np.uint64), np.full(4, c, np.uint16))
-        assert abs((10.0**score).sum() - 1) < 1e-3
+    # Word 3 stands five times in all, 8 twice and 9 once; each stands as often before another one.
+    words, before = np.array([3, 3, 8, 8, 9], np.uint64), np.array([3, 8, 3, 9, 8], np.uint32)
+    trie = WordTrie(words, before, np.array([4, 1, 1, 1, 1]), 8, 3)
+    for c in (3, 8, 9, 7):
+        words = np.array([3, 8, 9, 1], np.uint64)
+        _, plain, after, _ = trie.look_up(words, np.full(4, c, np.uint32))
+        seen = {3: 5, 8: 2, 9: 1}.get(c, 0)
+        assert abs((10.0**plain).sum() - 1) < 1e-12
+        assert abs((10.0**after).sum() * SMOOTHING / (seen + SMOOTHING) - 1) < 1e-3
+
+
+def test_text_scores_equal_plain_sums(spark, odd_documents, prose):
+    # A small vocabulary, so that many pairs are known and many are not; "new" words are known nowhere.
+    docs = spark.createDataFrame([(k, prose(k, 40, "ab cd ef".split()) + " new" * (k % 3 == 2)) for k in range(30)], "doc_id long, text string")
+    docs = docs.unionByName(odd_documents.select((F.col("doc_id") + 100).alias("doc_id"), "text").where("doc_id is not null").dropDuplicates())
+    learned = docs.where("doc_id % 3 <> 2")
+    tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None]
+    pairs = lambda t: list(zip([None, *tokens(t)[:-1]], tokens(t)))
+    one = Counter(w for r in learned.collect() for w in tokens(r.text))
+    two = Counter(p for r in learned.collect() for p in pairs(r.text))
+    room = sum(one.values()) + len(one) + 1
+    got = {r.doc_id: r for r in score_texts(docs, learned).collect()}
+    for r in docs.collect():
+        want = sum(math.log10((two[v, w] + SMOOTHING * (one[w] + 1) / room) / (one[v] + SMOOTHING)) for v, w in pairs(r.text))
+        assert abs(got[r.doc_id].score - want) < 1.3e-4 * got[r.doc_id].n_tokens
 
 
 def test_text_probabilities(spark, odd_documents, no_documents, prose):
