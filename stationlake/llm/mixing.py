@@ -3,14 +3,15 @@
 Every document of a source should be taken the same number of times, which is
 rarely a whole number. Documents are paired: words move at random from one to
 the other until one of them is taken a whole number of times, and the other goes
-on to the next pair. A source's words in total stay the same all along. What
-is left over in one group of documents meets what other groups left, level by
-level, until one document of each source remains and is settled by a draw.
+on to the next pair. A source's words in total stay the same all along. A large
+source is cut into pieces; what one piece leaves over meets what others left, level
+by level, until one document of the source remains and is settled by a draw. A
+source of one piece is finished at once, however many sources there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ from stationlake.session import cut_lineage
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
-#: Documents settled in one group, about, and groups whose rest is settled together.
-GROUP, FAN = 20_000, 64
+#: Documents of a source settled in one piece, about, and pieces whose rest is settled together.
+PIECE, FAN = 20_000, 64
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -33,9 +34,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (3, 1, 2), share:
     ``sizes`` has ``source`` and ``size``. Sources in the order of their code
     points, null last, weigh ``weights`` in turn and divide ``share`` times all
     words; none gets more than ``most`` times its own, and what it leaves is
-    divided among the others by weight.
+    divided among the others by weight. The result also has each source's
+    ``source_size`` and number of ``documents``.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     ranked = with_rank(totals, [F.col("source").asc_nulls_last()], "rank")
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("rank") % len(weights) + 1).cast("int"))
     table = cut_lineage(ranked.withColumn("weight", weight).withColumn("cap", F.col("source_size") * most))
@@ -50,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (3, 1, 2), share:
         if new <= level:
             break
         level = new
-    return table.select("source", "source_size", F.least("cap", F.col("weight") * level).cast("double").alias("target"))
+    return table.select("source", "source_size", "documents", F.least("cap", F.col("weight") * level).cast("double").alias("target"))
 
 
 def settle(size: np.ndarray, part: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -76,16 +78,18 @@ def settle(size: np.ndarray, part: np.ndarray, random: np.random.Generator) -> n
     return part
 
 
-def _settle_group(seed: int, last: bool):
+def _settle_pieces(level: int, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Settle each piece of a source on its own, to the last document where the source has no other piece."""
+
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["source_no", "doc_id", "size"], kind="stable", ignore_index=True)
-        random = np.random.default_rng([seed, int(rows["part_of"].iloc[0])])
-        for own in rows.groupby("source_no", sort=True).indices.values():
-            part = settle(rows["size"].to_numpy()[own], rows["part"].to_numpy()[own], random)
-            if last:
-                part = np.where((part > 0) & (part < 1), random.random(len(part)) < part, part)
-            rows.loc[own, "part"] = part
-        return rows
+        rows = rows.sort_values(["source_no", "piece", "doc_id", "size"], kind="stable", ignore_index=True)
+        random = np.random.default_rng([seed, level, int(rows["task"].iloc[0])])
+        source, piece, size, part = (rows[c].to_numpy() for c in ("source_no", "piece", "size", "part"))
+        begins = np.flatnonzero(np.append(True, (source[1:] != source[:-1]) | (piece[1:] != piece[:-1])))
+        part = np.concatenate([settle(s, p, random) for s, p in zip(np.split(size, begins[1:]), np.split(part, begins[1:]), strict=True)])
+        last = (rows["pieces"].to_numpy() == 1) & (part > 0) & (part < 1)
+        part[last] = random.random(last.sum()) < part[last]
+        return rows.assign(part=part)
 
     return run
 
@@ -111,24 +115,24 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (3, 1, 2), share:
     )
     targets = cut_lineage(source_targets(sizes, weights, share, most).withColumn("source_no", F.xxhash64(F.col("source").isNull(), "source")))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    groups = max(1, round(sizes.count() / GROUP))
     rows = (
         sizes.join(broadcast_if_small(targets.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("whole", F.floor(times))
         .withColumn("part", F.when(F.col("size") > 0, times - F.col("whole")).otherwise(0.0))
-        .withColumn("part_of", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
-        .select("doc_id", "size", "source_size", "target", "source_no", "whole", "part", "part_of")
+        .withColumn("pieces", F.ceil(F.col("documents") / PIECE))
+        .withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces"))
+        .select("doc_id", "size", "source_size", "target", "source_no", "whole", "part", "pieces", "piece")
     )
-    kind, done = rows.schema, None
-    while True:
-        settled = cut_lineage(rows.groupBy("part_of").applyInPandas(_settle_group(seed, groups == 1), kind))
-        closed = settled if groups == 1 else settled.where("part in (0, 1)")
-        done = closed if done is None else done.unionByName(closed)
-        if groups == 1:
-            break
-        groups = -(-groups // FAN)
-        seed += 1
-        rows = settled.where("part not in (0, 1)").withColumn("part_of", F.pmod("part_of", F.lit(groups)))
+    kind, done, level, left = rows.withColumn("task", F.lit(0).cast("long")).schema, None, 0, sizes.count()
+    while done is None or left:
+        # Small pieces share a task, so that many small sources don't make many tasks.
+        dealt = rows.withColumn("task", F.pmod(F.xxhash64("source_no", "piece"), F.lit(-(-left // PIECE) or 1)))
+        settled = cut_lineage(dealt.groupBy("task").applyInPandas(_settle_pieces(level, seed), kind))
+        open_ = (F.col("pieces") > 1) & ~F.col("part").isin(0, 1)
+        done = settled.where(~open_) if done is None else done.unionByName(settled.where(~open_))
+        pieces = F.ceil(F.col("pieces") / FAN)
+        rows = settled.where(open_).withColumn("piece", F.pmod("piece", pieces)).withColumn("pieces", pieces)
+        level, left = level + 1, rows.count()
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("part")).otherwise(0).cast("long")
     return done.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 

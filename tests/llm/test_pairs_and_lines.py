@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from stationlake.llm import mixing
 from stationlake.llm.components import components
 from stationlake.llm.fingerprints import containment, fingerprint_documents
 from stationlake.llm.leaks import find_leaks
@@ -155,6 +156,24 @@ def test_mix_meets_targets(spark, prose):
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1
 
 
+def test_mix_of_cut_and_of_many_sources(spark, monkeypatch):
+    # One source of 3,000 documents, cut into 75 pieces and so settled on three levels, and 400 small ones.
+    monkeypatch.setattr(mixing, "PIECE", 40)
+    monkeypatch.setattr(mixing, "FAN", 10)
+    docs = spark.range(4000).selectExpr(
+        "id doc_id", "repeat('word ', cast(1 + id % 37 as int)) text", "if(id < 3000, 'large', concat('s', id % 400)) source"
+    )
+    source = {r.doc_id: r.source for r in docs.select("doc_id", "source").collect()}
+    taken, largest, target = defaultdict(int), defaultdict(int), {}
+    rows = mix_sources(docs).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(4000))
+    for r in rows:
+        s = source[r.doc_id]
+        assert r.taken in (0, r.size, 2 * r.size)
+        taken[s], largest[s], target[s] = taken[s] + r.taken, max(largest[s], r.size), r.target
+    assert len(target) == 401 and all(abs(taken[s] - target[s]) <= largest[s] for s in target)
+
+
 def test_settle_keeps_the_sum():
     r = np.random.default_rng(2)
     size, part = r.integers(1, 50, 200), r.random(200)
