@@ -159,6 +159,15 @@ def _part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _gaps(values: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Each value less the one before it in its part: mostly zeros for rising values, which Spark packs well."""
+    order = np.argsort(part, kind="stable")
+    sorted_, parts = values[order], part[order]
+    gaps = np.empty_like(values)
+    gaps[order] = sorted_ - np.where(parts == np.append(-1, parts[:-1]), np.append(0, sorted_[:-1]), 0)
+    return gaps
+
+
 def _merged(words: np.ndarray, before: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     order = np.lexsort((before, words))
     words, before, counts = words[order], before[order], counts[order]
@@ -198,7 +207,7 @@ def _ask(parts: int, spread: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                 run += 1
                 tokens, before, owner = _tokens(rows.column("text"))
                 part = _part(tokens, parts)
-                out = _packed(part, {"words": tokens, "before": before, "texts": owner.astype(np.uint32)})
+                out = _packed(part, {"words": tokens, "before": before, "texts": _gaps(owner, part).astype(np.uint32)})
                 own = out.column("part").to_numpy()
                 ids = np.zeros(rows.num_rows, np.dtype([("id", np.int64), ("null", np.int64), ("n", np.int64)]))
                 column = rows.column("doc_id")
@@ -224,7 +233,7 @@ def _answer(total: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         sums = []
         for words, before, texts in zip(*(asked.column(c).to_pylist() for c in ("words", "before", "texts")), strict=True):
             known, plain, after, onward = trie.look_up(np.frombuffer(words, np.uint64), np.frombuffer(before, np.uint32))
-            texts, k = np.unique(np.frombuffer(texts, np.uint32), return_inverse=True)
+            texts, k = np.unique(np.cumsum(np.frombuffer(texts, np.uint32), dtype=np.uint32), return_inverse=True)
             sums.append((texts, np.bincount(k, known).astype(np.uint32), np.bincount(k, plain), np.bincount(k, after + onward)))
         columns = {name: pa.array([s[k].tobytes() for s in sums], pa.binary()) for k, name in enumerate(("texts", "known", "base", "score"))}
         return pa.table({"run": asked.column("run"), "ids": asked.column("ids")} | columns)
