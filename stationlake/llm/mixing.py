@@ -24,8 +24,8 @@ from stationlake.session import cut_lineage
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
-#: Documents of a source settled in one piece, about, and pieces whose rest is settled together.
-PIECE, FAN = 20_000, 64
+#: Documents of a source settled in one piece, about, pieces whose rest is settled together, and documents in a task.
+PIECE, FAN, TASK = 2_000, 64, 20_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -125,8 +125,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (3, 1, 2), share:
     )
     kind, done, level, left = rows.withColumn("task", F.lit(0).cast("long")).schema, None, 0, sizes.count()
     while done is None or left:
-        # Small pieces share a task, so that many small sources don't make many tasks.
-        dealt = rows.withColumn("task", F.pmod(F.xxhash64("source_no", "piece"), F.lit(-(-left // PIECE) or 1)))
+        # Pieces share tasks, so that small sources don't make many; a source's own are dealt in turn.
+        tasks = F.lit(-(-left // TASK) or 1)
+        dealt = rows.withColumn("task", (F.pmod(F.xxhash64("source_no"), tasks) + F.col("piece")) % tasks)
         settled = cut_lineage(dealt.groupBy("task").applyInPandas(_settle_pieces(level, seed), kind))
         open_ = (F.col("pieces") > 1) & ~F.col("part").isin(0, 1)
         done = settled.where(~open_) if done is None else done.unionByName(settled.where(~open_))
