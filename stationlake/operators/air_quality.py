@@ -134,30 +134,38 @@ def constant_runs(current: DataFrame, least_readings: int = 12) -> DataFrame:
     no run and ends the one before it; missing times don't. Runs have at least
     ``least_readings`` readings and may last for any number of days.
 
-    Runs are found within each day first. Only a day's first and last run can
-    go on in another day, so the window over a whole series sees two rows a day
-    at most.
+    Runs are found within each day first, in one sort of its readings: a run ends
+    before the next one's first reading. Only a day's first and last run can go on
+    in another day, so the window over a whole series sees two rows a day at most.
     """
-    in_day = Window.partitionBy(*SERIES, "day").orderBy("ts")
+    in_day, whole_day = Window.partitionBy(*SERIES, "day").orderBy("ts"), Window.partitionBy(*SERIES, "day")
     value = F.nanvl("value", F.lit(None).cast("double"))
-    goes_on = F.coalesce(F.col("v") == F.lag("v").over(in_day), F.lit(False))
-    marked = (
-        current.select(*SERIES, "day", "ts", value.alias("v"))
-        .withColumn("starts", F.when(goes_on, 0).otherwise(1))
-        .withColumn("run", F.sum("starts").over(in_day))
+    marked = current.select(*SERIES, "day", "ts", value.alias("value")).select(
+        "*",
+        F.row_number().over(in_day).alias("n"),
+        F.lag("ts").over(in_day).alias("ts_before"),
+        F.coalesce(F.col("value") == F.lag("value").over(in_day), F.lit(False)).alias("goes_on"),
+        F.count("*").over(whole_day).alias("day_n"),
+        F.max("ts").over(whole_day).alias("day_last"),
     )
-    runs = (
-        marked.groupBy(*SERIES, "day", "run")
-        .agg(F.min("ts").alias("run_start"), F.max("ts").alias("run_end"), F.min("v").alias("value"), F.count("*").alias("n_readings"))
-        .withColumn("last_run", F.max("run").over(Window.partitionBy(*SERIES, "day")))
+    first_readings = marked.where(~F.col("goes_on")).select(
+        "*", F.lead("n").over(in_day).alias("next_n"), F.lead("ts_before").over(in_day).alias("last_ts")
+    )
+    runs = first_readings.select(
+        *SERIES,
+        "day",
+        F.col("ts").alias("run_start"),
+        F.coalesce("last_ts", "day_last").alias("run_end"),
+        "value",
+        (F.coalesce("next_n", F.col("day_n") + 1) - F.col("n")).alias("n_readings"),
+        ((F.col("n") == 1) | F.col("next_n").isNull()).alias("at_edge"),
     )
-    at_edge = (F.col("run") == 1) | (F.col("run") == F.col("last_run"))
     result = [*SERIES, "run_start", "run_end", "value", "n_readings"]
-    inside = runs.where(~at_edge).select(*result)
+    inside = runs.where(~F.col("at_edge")).select(*result)
     series = Window.partitionBy(*SERIES).orderBy("run_start")
     joins = (F.col("value") == F.lag("value").over(series)) & (F.col("day") > F.lag("day").over(series))
     across = (
-        runs.where(at_edge)
+        runs.where("at_edge")
         .withColumn("starts", F.when(F.coalesce(joins, F.lit(False)), 0).otherwise(1))
         .withColumn("long_run", F.sum("starts").over(series))
         .groupBy(*SERIES, "long_run")

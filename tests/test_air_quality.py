@@ -86,3 +86,10 @@ def test_runs_cross_days_and_end_at_gaps_in_value(spark):
         ("b", "R", hour(0), hour(4), 1.0, 5),
         ("b", "R", hour(6), hour(9), 1.0, 4),
     }
+
+
+def test_runs_within_a_day_need_no_group_for_each_run(spark):
+    """Most runs are one reading long: grouped by run, a task would hold all its readings twice more."""
+    schema = "station string, parameter string, ts timestamp_ntz, value double, day date"
+    plan = aq.constant_runs(spark.createDataFrame([], schema).repartition("station"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Aggregate(") == 2  # those that join runs over several days
