@@ -159,13 +159,13 @@ def _part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _gaps(values: np.ndarray, part: np.ndarray) -> np.ndarray:
-    """Each value less the one before it in its part: mostly zeros for rising values, which Spark packs well."""
-    order = np.argsort(part, kind="stable")
-    sorted_, parts = values[order], part[order]
-    gaps = np.empty_like(values)
-    gaps[order] = sorted_ - np.where(parts == np.append(-1, parts[:-1]), np.append(0, sorted_[:-1]), 0)
-    return gaps
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then all second ones and so on: like bytes stand together, which Spark packs well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
 
 
 def _merged(words: np.ndarray, before: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
@@ -206,16 +206,21 @@ def _ask(parts: int, spread: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
             for rows in slices(batch, "text"):
                 run += 1
                 tokens, before, owner = _tokens(rows.column("text"))
-                part = _part(tokens, parts)
-                out = _packed(part, {"words": tokens, "before": before, "texts": _gaps(owner, part).astype(np.uint32)})
+                sizes = np.bincount(owner, minlength=rows.num_rows)
+                # Equal words side by side take little room.
+                order = np.argsort(tokens, kind="stable")
+                tokens, before, owner = tokens[order], before[order], owner[order].astype(np.uint32)
+                out = _packed(_part(tokens, parts), {"words": tokens, "before": before, "texts": owner})
+                texts = [_planes(np.frombuffer(x, np.uint32)) for x in out.column("texts").to_pylist()]
                 own = out.column("part").to_numpy()
                 ids = np.zeros(rows.num_rows, np.dtype([("id", np.int64), ("null", np.int64), ("n", np.int64)]))
                 column = rows.column("doc_id")
                 ids["id"], ids["null"] = column.fill_null(0).to_numpy(), column.is_null().to_numpy(zero_copy_only=False)
-                ids["n"] = np.bincount(owner, minlength=rows.num_rows)
+                ids["n"] = sizes
                 yield pa.RecordBatch.from_pydict(
-                    {name: out.column(name) for name in ("part", "words", "before", "texts")}
+                    {name: out.column(name) for name in ("part", "words", "before")}
                     | {
+                        "texts": pa.array(texts, pa.binary()),
                         "copy": pa.array(run % spread[own]),
                         "run": pa.array(np.full(len(own), run)),
                         "ids": pa.array([ids.tobytes()] + [None] * (len(own) - 1), pa.binary()),
@@ -233,9 +238,10 @@ def _answer(total: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         sums = []
         for words, before, texts in zip(*(asked.column(c).to_pylist() for c in ("words", "before", "texts")), strict=True):
             known, plain, after, onward = trie.look_up(np.frombuffer(words, np.uint64), np.frombuffer(before, np.uint32))
-            texts, k = np.unique(np.cumsum(np.frombuffer(texts, np.uint32), dtype=np.uint32), return_inverse=True)
-            sums.append((texts, np.bincount(k, known).astype(np.uint32), np.bincount(k, plain), np.bincount(k, after + onward)))
-        columns = {name: pa.array([s[k].tobytes() for s in sums], pa.binary()) for k, name in enumerate(("texts", "known", "base", "score"))}
+            texts, k = np.unique(_from_planes(texts, np.uint32), return_inverse=True)
+            gaps = np.diff(texts, prepend=0).astype(np.uint32)
+            sums.append((gaps, np.bincount(k, known).astype(np.uint32), np.bincount(k, plain), np.bincount(k, after + onward)))
+        columns = {name: pa.array([_planes(s[k]) for s in sums], pa.binary()) for k, name in enumerate(("texts", "known", "base", "score"))}
         return pa.table({"run": asked.column("run"), "ids": asked.column("ids")} | columns)
 
     return answer
@@ -243,12 +249,14 @@ def _answer(total: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 def _gather(table: pa.Table) -> pa.Table:
     ids = np.frombuffer(b"".join(x for x in table.column("ids").to_pylist() if x), np.int64).reshape(-1, 3)
-    texts = _unpacked(table, "texts", np.uint32)
-    order = np.lexsort((_unpacked(table, "base", np.float64), texts))  # sums in a fixed order, so reruns agree to the last bit
-    sums = [
-        np.bincount(texts[order], _unpacked(table, name, kind)[order], len(ids))
-        for name, kind in (("known", np.uint32), ("base", np.float64), ("score", np.float64))
-    ]
+    found = {
+        name: [_from_planes(x, kind) for x in table.column(name).to_pylist()]
+        for name, kind in (("texts", np.uint32), ("known", np.uint32), ("base", np.float64), ("score", np.float64))
+    }
+    texts = np.concatenate([np.cumsum(x, dtype=np.uint32) for x in found.pop("texts")])
+    columns = [np.concatenate(x) for x in found.values()]
+    order = np.lexsort((columns[1], texts))  # sums in a fixed order, so reruns agree to the last bit
+    sums = [np.bincount(texts[order], column[order], len(ids)) for column in columns]
     return pa.table(
         {
             "doc_id": pa.array(ids[:, 0], mask=ids[:, 1] > 0),

@@ -13,7 +13,7 @@ from stationlake.llm.language_id import identify_languages, learn_languages
 from stationlake.llm.quality import learn_quality, score_quality, word_vectors
 from stationlake.llm.toxicity import learn_toxicity, score_toxicity, terms
 from stationlake.llm.url_rules import Wildcards, filter_urls
-from stationlake.llm.word_model import SMOOTHING, RisingSequence, WordTrie, score_texts
+from stationlake.llm.word_model import SMOOTHING, RisingSequence, WordTrie, _ask, score_texts
 from stationlake.llm.words import word_hashes
 
 
@@ -84,6 +84,15 @@ def test_text_scores_equal_plain_sums(spark, odd_documents, prose):
         assert abs(got[r.doc_id].score - want) < 1.3e-4 * got[r.doc_id].n_tokens
 
 
+def test_equal_words_are_sent_side_by_side(spark, prose):
+    texts = [prose(k, 40) for k in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    columns = "part long, words binary, before binary, texts binary, copy long, run long, ids binary"
+    for sent in rows.mapInArrow(_ask(1, np.ones(1, np.int64)), columns).collect():
+        words = np.frombuffer(sent["words"], np.uint64)
+        assert np.count_nonzero(np.diff(words)) + 1 == len(np.unique(words)) < len(words)
+
+
 def test_text_probabilities(spark, odd_documents, no_documents, prose):
     docs = spark.createDataFrame([(k, prose(k % 5, 20)) for k in range(30)], "doc_id long, text string").unionByName(odd_documents.select("doc_id", "text"))
     learned = docs.where("doc_id < 20")
