@@ -32,7 +32,7 @@ FACTORS, BATCH, ROUNDS, STEPS = 8, 256, 3, 200
 EVIDENCE, SLOWEST = 100.0, 0.01
 
 #: Bytes of text that a task cuts into terms at a time; temporary arrays take about a hundred times as much.
-TEXT = 1 << 20
+TEXT = 1 << 18
 
 #: Letters at the start of a word that make a term of their own.
 STARTS = (4, 5, 6, 8)
@@ -135,7 +135,7 @@ class FactorizationMachine:
         if not len(filled):
             return model
         # Texts come in any order; one that depends on their terms alone makes reruns agree.
-        marks = np.add.reduceat(mix(terms.astype(np.uint64) + np.uint64(1)), at[filled])
+        marks = np.array([mix(terms[at[r] : at[r + 1]].astype(np.uint64) + np.uint64(1)).sum() for r in filled])
         rows = random.permutation(filled[np.lexsort((labels[filled], marks))])
         speed = 0.2 * np.clip(evidence / EVIDENCE, SLOWEST, 1).astype(np.float32)[:, None]
         squares, bias_squares = np.ones_like(model.weights), 1.0

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.language_id import identify_languages, learn_languages
 from stationlake.llm.quality import learn_quality, score_quality, word_vectors
-from stationlake.llm.toxicity import learn_toxicity, score_toxicity, terms
+from stationlake.llm.toxicity import _terms_of, learn_toxicity, score_toxicity, terms
 from stationlake.llm.url_rules import Wildcards, filter_urls
 from stationlake.llm.word_model import SMOOTHING, RisingSequence, WordTrie, _ask, score_texts
 from stationlake.llm.words import word_hashes
@@ -189,6 +190,19 @@ def test_words_that_are_toxic_only_together(spark, prose):
     assert all((r.toxicity >= 0.5) == r.toxic for r in scored)
 
 
+def test_many_texts_are_cut_into_terms_in_little_memory(prose):
+    text = prose(1, 200)
+    rows = pa.RecordBatch.from_pydict({"text": pa.array([text] * 2000), "label": pa.array([1] * 2000, pa.int32())})
+    terms(rows.column("text")[:1])  # tables made once for all texts don't count
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in _terms_of(iter([rows]))) == 2000
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 15 << 20, peak
+
+
 def test_terms_begin_after_signs_and_in_unspaced_scripts():
     def found(text):
         return set(terms(pa.array([text]))[0].tolist())
