@@ -128,8 +128,9 @@ class FactorizationMachine:
         that a telling term can."""
         n, positive = len(labels), labels.sum()
         random = np.random.default_rng(7)
-        start = np.concatenate([np.zeros((len(buckets), 1)), random.normal(0, 0.01, (len(buckets), FACTORS))], axis=1)
-        model = cls(buckets, start.astype(np.float32), float(np.log((positive + 0.5) / (n - positive + 0.5))))
+        start = np.zeros((len(buckets), 1 + FACTORS), np.float32)
+        start[:, 1:] = random.normal(0, 0.01, (len(buckets), FACTORS))
+        model = cls(buckets, start, float(np.log((positive + 0.5) / (n - positive + 0.5))))
         at = np.concatenate([[0], np.cumsum(sizes)])
         filled = np.flatnonzero(sizes)
         if not len(filled):
@@ -195,21 +196,31 @@ def known_terms(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found.column("bucket").to_numpy().astype(np.int64), evidence
 
 
-def _fit(buckets: np.ndarray, evidence: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Fit the machine to all rows."""
+def _places(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ``buckets`` of all texts' terms, their number for each text, and the labels.
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, places, sizes = [np.empty(0)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for batch in batches:
-            lists = batch.column("buckets")
+    Texts are looked up a few at a time, into one buffer that grows, so that
+    hardly more than the result is held."""
+    places, sizes, labels = bytearray(), [np.empty(0, np.int64)], [np.empty(0)]
+    for batch in batches:
+        for row in range(0, batch.num_rows, BATCH):
+            part = batch.slice(row, BATCH)
+            lists = part.column("buckets")
             own = lists.flatten().to_numpy()
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             k = np.searchsorted(buckets, own).clip(max=max(0, len(buckets) - 1))
             known = buckets[k] == own if len(buckets) else np.zeros(len(own), bool)
-            labels.append(batch.column("label").to_numpy().astype(float))
-            places.append(k[known].astype(np.int32))
+            places += k[known].astype(np.int32).tobytes()
             sizes.append(np.bincount(owner[known], minlength=len(lists)))
-        model = FactorizationMachine.learn(buckets, evidence, *map(np.concatenate, (places, sizes, labels)))
+            labels.append(part.column("label").to_numpy().astype(float))
+    return np.frombuffer(places, np.int32), np.concatenate(sizes), np.concatenate(labels)
+
+
+def _fit(buckets: np.ndarray, evidence: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fit the machine to all rows."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = FactorizationMachine.learn(buckets, evidence, *_places(batches, buckets))
         yield pa.RecordBatch.from_pydict({"bias": pa.array([model.bias]), "weights": pa.array([model.weights.tobytes()], pa.binary())})
 
     return fit

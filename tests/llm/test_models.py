@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.language_id import identify_languages, learn_languages
 from stationlake.llm.quality import learn_quality, score_quality, word_vectors
-from stationlake.llm.toxicity import _terms_of, learn_toxicity, score_toxicity, terms
+from stationlake.llm.toxicity import _fit, _terms_of, learn_toxicity, score_toxicity, terms
 from stationlake.llm.url_rules import Wildcards, filter_urls
 from stationlake.llm.word_model import SMOOTHING, RisingSequence, WordTrie, _ask, score_texts
 from stationlake.llm.words import word_hashes
@@ -190,6 +190,20 @@ def test_words_that_are_toxic_only_together(spark, prose):
     assert all((r.toxicity >= 0.5) == r.toxic for r in scored)
 
 
+def test_many_texts_are_learned_from_in_little_memory():
+    n, size = 20_000, 200
+    buckets = np.arange(0, 2000, 2)
+    terms = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * size), pa.array(np.tile(np.arange(2 * size, dtype=np.int32), n // 2)))
+    batch = pa.RecordBatch.from_pydict({"label": pa.array(np.arange(n) % 2), "buckets": terms})
+    tracemalloc.start()
+    try:
+        assert sum(fitted.num_rows for fitted in _fit(buckets, np.ones(len(buckets)))(iter([batch]))) == 1
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * n * size * 4, peak
+
+
 def test_many_texts_are_cut_into_terms_in_little_memory(prose):
     text = prose(1, 200)
     rows = pa.RecordBatch.from_pydict({"text": pa.array([text] * 2000), "label": pa.array([1] * 2000, pa.int32())})
