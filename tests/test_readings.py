@@ -83,6 +83,17 @@ def test_gaps_match_brute_force(spark):
     assert len(got) > 10
 
 
+def test_requests_are_matched_by_month_without_a_row_for_each_parameter(spark):
+    requests = [
+        (1, "A", 2025, 8, "METEO", "a", dt.datetime(2025, 8, 1), dt.datetime(2025, 9, 1)),
+        (2, "A", 2025, 8, "CONTAMINANTE", "a", dt.datetime(2025, 8, 15), dt.datetime(2025, 10, 15)),
+        (3, "A", 2025, 9, "METEO", "a", dt.datetime(2025, 9, 30), dt.datetime(2025, 9, 1)),
+    ]
+    columns = "seq long, station string, year int, month int, family string, station_slug string"
+    keyed = spark.createDataFrame(requests, f"{columns}, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    assert sorted((r.seq, r.pollutant) for r in extraction.request_buckets(keyed).collect()) == [(1, False)] + [(2, True)] * 3
+
+
 def test_extract_equals_request_by_request(spark):
     rng = random.Random(3)
     stations = ["Puerto Lirio", "Colina Alta"]
